@@ -27,10 +27,9 @@ from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, DOSE_EXPORT_SCHEMA, SA
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
 
-def load_typed_files(load: U.ParsedLoad, location: str, quarantine_location: str) -> DataFrame:
-    """Write the good rows and the quarantine; return the good rows read back."""
-    write_table(load.bad, quarantine_location)
-    return write_table(load.good, location)
+def load_typed_files(checked: DataFrame, schema, location: str) -> U.ParsedLoad:
+    """Write checked records once, partitioned into loaded rows and quarantine."""
+    return U.store_checked(checked, location, schema)
 
 
 def csv_reject_report(lines: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def csv_reject_report(lines: DataFrame) -> DataFrame:
 
 def case_file_loader(location: str, files_per_batch: int = 1000) -> FileLedgerLoad:
     """The exactly-once loader of ``cases_`` files into the table at ``location``."""
-    return FileLedgerLoad(location=location, kind="cases", parse=U.load_case_lines,
-                          files_per_batch=files_per_batch)
+    return FileLedgerLoad(location=location, kind="cases", check=U.check_case_lines,
+                          schema=CASE_EXPORT_SCHEMA, files_per_batch=files_per_batch)
 
 
 def new_sales_records(lines: DataFrame) -> DataFrame:
@@ -101,15 +100,13 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_load_case_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_typed_files(U.load_case_lines(_lines(spark, source_dir)),
-                            fresh_location(spark, "case_files"),
-                            fresh_location(spark, "case_files_quarantine"))
+    return load_typed_files(U.check_case_lines(_lines(spark, source_dir)), CASE_EXPORT_SCHEMA,
+                            fresh_location(spark, "case_files")).good
 
 
 def run_load_dose_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_typed_files(U.load_dose_lines(_lines(spark, source_dir)),
-                            fresh_location(spark, "dose_files"),
-                            fresh_location(spark, "dose_files_quarantine"))
+    return load_typed_files(U.check_dose_lines(_lines(spark, source_dir)), DOSE_EXPORT_SCHEMA,
+                            fresh_location(spark, "dose_files")).good
 
 
 def run_load_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Layout under the table's location::
 
-    data/batch=<id>/...        rows of one batch of files
-    quarantine/batch=<id>/...  bad records of that batch
-    ledger/batch=<id>/...      the files of the batch; written last
+    data/batch=<id>/status=loaded/...       typed rows of one batch of files
+    data/batch=<id>/status=quarantined/...  bad records of that batch
+    ledger/batch=<id>/...                   the files of the batch; written last
 
 A batch counts only once its ledger entry exists: the ledger write is the
 commit. A job stopped before that leaves an uncommitted batch that readers
@@ -21,16 +21,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from panelwash.sources.upload_lines import ParsedLoad, files_of_kind
+from panelwash.sources.upload_lines import ParsedLoad, files_of_kind, read_checked
 
 
 @dataclass
 class FileLedgerLoad:
     location: str
     kind: str
-    parse: Callable[[DataFrame], ParsedLoad]
+    check: Callable[[DataFrame], DataFrame]
+    schema: T.StructType
     files_per_batch: int = 1000
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame | None:
@@ -57,31 +59,31 @@ class FileLedgerLoad:
             if not names:
                 break
             batch = uuid.uuid4().hex
-            parsed = self.parse(lines.where(F.col("file_name").isin(names)))
-            parsed.good.write.mode("errorifexists").parquet(f"{self.location}/data/batch={batch}")
-            parsed.bad.write.mode("errorifexists").parquet(
-                f"{self.location}/quarantine/batch={batch}")
+            checked = self.check(lines.where(F.col("file_name").isin(names)))
+            (checked.write.mode("errorifexists").partitionBy("status")
+             .parquet(f"{self.location}/data/batch={batch}"))
             (spark.createDataFrame([(n,) for n in names], "file_name string")
              .coalesce(1).write.mode("errorifexists")
              .parquet(f"{self.location}/ledger/batch={batch}"))
             committed += 1
         return committed
 
-    def _committed(self, spark: SparkSession, part: str) -> DataFrame | None:
-        rows = self._read(spark, part)
+    def _committed(self, spark: SparkSession) -> ParsedLoad | None:
+        rows = self._read(spark, "data")
         done = self.loaded_files(spark)
         if rows is None or done is None:
             return None
         batches = done.select("batch").distinct()
-        return rows.join(batches, "batch", "left_semi").drop("batch")
+        return read_checked(rows.join(batches, "batch", "left_semi").drop("batch"), self.schema)
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The loaded rows of every committed batch."""
-        rows = self._committed(spark, "data")
-        if rows is None:
+        committed = self._committed(spark)
+        if committed is None:
             raise ValueError(f"nothing has been loaded into {self.location}")
-        return rows
+        return committed.good
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
         """The bad records of every committed batch."""
-        return self._committed(spark, "quarantine")
+        committed = self._committed(spark)
+        return None if committed is None else committed.bad

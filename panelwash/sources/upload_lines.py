@@ -44,6 +44,10 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
 NULL_FIELD = "\\N"
 
 
+LOADED = "loaded"
+QUARANTINED = "quarantined"
+
+
 @dataclass(frozen=True)
 class ParsedLoad:
     """Good rows bound to the schema and quarantined bad records."""
@@ -178,17 +182,37 @@ def tokenized(records: DataFrame) -> DataFrame:
     )
 
 
-def bind_typed(records: DataFrame, schema: T.StructType) -> ParsedLoad:
-    """Bind non-header records by position to ``schema``; bad ones are quarantined
-    with ``file_name``, ``line_no``, the raw ``record`` text and a ``reason``."""
+def check_typed(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind non-header records by position to ``schema`` and mark each one.
+
+    Returns the typed columns, ``file_name``, ``line_no``, the raw ``record``
+    text, a ``reason`` for bad records and ``status`` (``loaded`` or
+    ``quarantined``). No row is filtered here: a filter on the status would be
+    pushed below the field split and repeat it for every column, so callers
+    write the checked rows once, partitioned by status (``store_checked``).
+    """
     body = tokenized(records.where(~F.col("is_header")))
     values, good, reason = typed_fields(F.col("__raw"), F.col("__f"), schema)
-    checked = body.select("file_name", "line_no", "record", *values,
-                          good.alias("__good"), reason.alias("reason"))
+    return body.select(
+        *values, "file_name", "line_no", "record", reason.alias("reason"),
+        F.when(good, F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("status"),
+    )
+
+
+def store_checked(checked: DataFrame, location: str, schema: T.StructType) -> ParsedLoad:
+    """Write checked records once to ``location`` partitioned by status; return the good
+    rows and the quarantine read back from their partitions."""
+    checked.write.mode("errorifexists").partitionBy("status").parquet(location)
+    return read_checked(checked.sparkSession.read.parquet(location), schema)
+
+
+def read_checked(stored: DataFrame, schema: T.StructType) -> ParsedLoad:
+    """Split stored checked records into good rows and quarantined records."""
     names = [f.name for f in schema.fields]
     return ParsedLoad(
-        good=checked.where("__good").select(*names, "file_name", "line_no"),
-        bad=checked.where(~F.col("__good")).select("file_name", "line_no", "record", "reason"),
+        good=stored.where(F.col("status") == LOADED).select(*names, "file_name", "line_no"),
+        bad=stored.where(F.col("status") == QUARANTINED)
+        .select("file_name", "line_no", "record", "reason"),
     )
 
 
@@ -214,14 +238,14 @@ def bind_text(records: DataFrame, columns=SALES_STAGING_COLUMNS, null_words: boo
     )
 
 
-def load_case_lines(lines: DataFrame) -> ParsedLoad:
-    """Typed case rows and quarantined records from the ``cases_`` files."""
-    return bind_typed(assemble_records(files_of_kind(lines, "cases")), CASE_EXPORT_SCHEMA)
+def check_case_lines(lines: DataFrame) -> DataFrame:
+    """Checked case records of the ``cases_`` files."""
+    return check_typed(assemble_records(files_of_kind(lines, "cases")), CASE_EXPORT_SCHEMA)
 
 
-def load_dose_lines(lines: DataFrame) -> ParsedLoad:
-    """Typed dose rows and quarantined records from the ``doses_`` files."""
-    return bind_typed(assemble_records(files_of_kind(lines, "doses")), DOSE_EXPORT_SCHEMA)
+def check_dose_lines(lines: DataFrame) -> DataFrame:
+    """Checked dose records of the ``doses_`` files."""
+    return check_typed(assemble_records(files_of_kind(lines, "doses")), DOSE_EXPORT_SCHEMA)
 
 
 def load_sales_lines(lines: DataFrame, null_words: bool = False) -> DataFrame:
