@@ -34,8 +34,10 @@ LATE_AFTER_DAYS = 14
 
 def report_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The case report feed in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(CASE_REPORT_SCHEMA).option("pathGlobFilter", glob)
+    """The case report feed in ``folder`` (and its subfolders, one per arrival) as a
+    stream with the declared schema."""
+    reader = (spark.readStream.schema(CASE_REPORT_SCHEMA)
+              .option("pathGlobFilter", glob).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -123,7 +125,8 @@ def daily_cases_by_continent_stream(stream: DataFrame, kept: VersionedTable,
         fresh = daily_totals(kept_now.join(touched, "date", "left_semi"))
         previous = totals.current(spark)
         if previous is not None:
-            fresh = previous.join(touched, "date", "left_anti").unionByName(fresh)
+            kept_days = previous.join(touched, "date", "left_anti").select(*fresh.columns)
+            fresh = kept_days.unionByName(fresh)
         totals.commit(fresh, batch_id)
         batch.unpersist()
 
