@@ -31,6 +31,7 @@ from panelwash.functions.text import DEFAULT_NULL_TOKENS
 from panelwash.operators.duplicates import drop_duplicates, find_duplicates, removed_by_dedup
 from panelwash.operators.fill import fill_candidates as _fill_candidates
 from panelwash.operators.fill import fill_from_siblings
+from panelwash.operators.rewrite import preview_change
 from panelwash.sources.schemas import CLEAN_SALES_COLUMNS, SALES_STAGING_COLUMNS
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
@@ -228,6 +229,18 @@ def staging_null_profile(staging: DataFrame) -> DataFrame:
     )
 
 
+def preview_vacancy_recode(staging: DataFrame) -> DataFrame:
+    """The sales whose sold-as-vacant flag the recode would change, old and new value.
+
+    The recode reads only the flag, so the earlier steps that leave it alone are skipped.
+    """
+    before = normalize_null_tokens(staging).select("UniqueID", "SoldAsVacant")
+    after = recode_sold_as_vacant(before)
+    changes = preview_change(before, after, "UniqueID")
+    return changes.select("UniqueID", F.explode("columns").alias("c")).select(
+        "UniqueID", F.col("c.old").alias("SoldAsVacant"), F.col("c.new").alias("recoded"))
+
+
 def vacant_flag_values(recoded: DataFrame) -> DataFrame:
     """Distinct SoldAsVacant values (NULL one of them) with their row counts."""
     return recoded.groupBy("SoldAsVacant").agg(F.count(F.lit(1)).alias("rows"))
@@ -305,6 +318,10 @@ def run_staging_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging_null_profile(_staging(spark, source_dir))
 
 
+def run_preview_vacancy_recode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return preview_vacancy_recode(_staging(spark, source_dir))
+
+
 def run_vacant_flag_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return vacant_flag_values(cleaned_wide(_staging(spark, source_dir)))
 
@@ -431,3 +448,8 @@ STAGING_NULL_PROFILE_SQL = " UNION ALL ".join(
     for c in SALES_STAGING_COLUMNS
 )
 VACANT_FLAG_VALUES_SQL = f"SELECT SoldAsVacant, count(*) AS rows FROM ({_duck_recoded()}) GROUP BY 1"
+PREVIEW_VACANCY_RECODE_SQL = f"""
+SELECT DISTINCT UniqueID, SoldAsVacant,
+       CASE WHEN lower(SoldAsVacant) = 'y' THEN 'Yes' ELSE 'No' END AS recoded
+FROM ({_duck_normalized()}) WHERE lower(SoldAsVacant) IN ('y', 'n')
+"""

@@ -74,3 +74,27 @@ def snapshot_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     stored = write_table(df, location or fresh_location(spark, name))
     stored.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType,
+                 database: str | None = None) -> DataFrame:
+    """Declare an empty Parquet table of nullable typed columns in the catalog.
+
+    The database is created when missing; an existing table is left as it is.
+    """
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        name = f"`{database}`.`{name}`"
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, source="parquet", schema=nullable)
+    return spark.table(name)
+
+
+def insert_select(df: DataFrame, table: str) -> None:
+    """Append ``df`` to catalog table ``table`` by position, cast to the table's types."""
+    target = df.sparkSession.table(table).schema
+    if len(target.fields) != len(df.columns):
+        raise ValueError(f"{table} has {len(target.fields)} columns, the query {len(df.columns)}")
+    cast = df.select([df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)])
+    cast.write.insertInto(table)
