@@ -78,3 +78,25 @@ def test_late_alerts_list_every_late_row(spark, reports, tmp_path):
     assert got.count() == late.count()
     assert all(r["delay_days"] >= 14 for r in got.collect())
     assert datetime(1970, 1, 1) < min(r["date"] for r in got.collect())
+
+
+def test_case_file_stream_emits_each_record_once(spark, tmp_path):
+    from panelwash.sources import upload_lines as U
+    from panelwash.sources.schemas import CASE_EXPORT_SCHEMA
+    from panelwash.streaming import ingest_stream as IS
+
+    lines = read_table(spark, source_dir("sf0.01"), "upload_lines")
+    parts = lines.randomSplit([0.4, 0.3, 0.3], seed=11)
+    feed = tmp_path / "feed"
+    sink = IS.CaseFileStream(str(tmp_path / "table"))
+    checkpoint = str(tmp_path / "checkpoint")
+    # Lines arrive in three uneven, unordered parts, with a restart after each.
+    for i, part in enumerate(parts):
+        _arrive(part, feed, f"part{i}")
+        IS.case_file_stream(IS.line_stream(spark, str(feed)), sink, checkpoint).awaitTermination()
+    want = U.store_checked(U.check_case_lines(lines), str(tmp_path / "batch"), CASE_EXPORT_SCHEMA)
+    got = sink.table(spark)
+    names = [f.name for f in CASE_EXPORT_SCHEMA.fields] + ["file_name", "line_no"]
+    assert sorted(tuple(r) for r in got.select(*names).collect()) == \
+        sorted(tuple(r) for r in want.good.select(*names).collect())
+    assert sink.quarantine(spark).count() == want.bad.count()
