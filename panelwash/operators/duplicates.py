@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwash.operators.latest import first_per_group
+from panelwash.operators.numbering import expand_copies
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -21,9 +22,25 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], order_col: str,
                     name: str = "row_num") -> DataFrame:
     """Every row after the first of its group, with its number in the group.
 
-    A report only: the input is not changed.
+    Identical rows are first collapsed into one row with a copy count (a hash
+    aggregation that merges copies inside each map task), so a record repeated
+    many times costs one row in the ordering. Each group's rows are then
+    ordered by ``order_col`` and the copies take consecutive numbers; rows
+    numbered 2 or more are expanded back, spread over the tasks. A report
+    only: the input is not changed.
     """
-    return number_within_groups(df, keys, order_col, name).where(F.col(name) >= 2)
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    w = (Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = (
+        counted.withColumn("__last", F.sum("__copies").over(w))
+        .withColumn("__from", F.greatest(F.col("__last") - F.col("__copies") + 1, F.lit(2)))
+    )
+    return (
+        expand_copies(ends, "__from", "__last", name)
+        .select(*columns, F.col(name).cast("bigint").alias(name))
+    )
 
 
 def drop_duplicates(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -36,13 +53,7 @@ def drop_duplicates(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
 
 
 def removed_by_dedup(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Distinct ``order_col`` values that deduplication removes entirely: every row
-    carrying them is after the first of its group (a kept record's own repeats
-    do not count, since the record stays)."""
-    numbered = number_within_groups(df, keys, order_col, "__n")
-    return (
-        numbered.groupBy(order_col)
-        .agg(F.min("__n").alias("__first"))
-        .where(F.col("__first") >= 2)
-        .select(order_col)
-    )
+    """Distinct ``order_col`` values that deduplication removes entirely (a kept
+    record's own repeats do not count, since the record stays)."""
+    kept = drop_duplicates(df, keys, order_col).select(order_col)
+    return df.select(order_col).distinct().join(kept, order_col, "left_anti")

@@ -29,6 +29,7 @@ from panelwash.functions import (
     rounded_percent,
 )
 from panelwash.operators.latest import latest_per_key
+from panelwash.operators.numbering import number_rows
 from panelwash.sources.tables import read_table
 
 # Total rows that sit among countries in the case feed: the six continents in
@@ -122,8 +123,8 @@ def peak_infection_rate(cases: DataFrame) -> DataFrame:
 def ranked_infection_rate(cases: DataFrame) -> DataFrame:
     """``peak_infection_rate`` numbered 1..n by share, ties by location then population.
 
-    The numbering is one ordered pass over one row per (location, population):
-    its size grows with the number of places, not with the report volume.
+    The numbering is distributed: the peaks are range-partitioned on the order,
+    each range is numbered locally and offset by the sizes of the ranges before it.
     """
     peaks = peak_infection_rate(cases)
     order = [
@@ -132,7 +133,7 @@ def ranked_infection_rate(cases: DataFrame) -> DataFrame:
         F.col("population").asc_nulls_first(),
     ]
     return (
-        peaks.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        number_rows(peaks, order, "rank")
         .select("rank", "location", "population", "highest_infection_count",
                 "infected_population_percentage")
         .orderBy("rank")
