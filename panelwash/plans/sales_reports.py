@@ -7,7 +7,7 @@ and the ``sale_price`` column below read them as numbers where the text is one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwash.functions import (
@@ -15,6 +15,7 @@ from panelwash.functions import (
     money_to_bigint,
     unsigned_decimal_to_double,
 )
+from panelwash.operators.numbering import number_rows
 from panelwash.operators.quantiles import exact_median
 from panelwash.plans import sales as S
 from panelwash.sources.tables import read_table
@@ -132,22 +133,27 @@ def parcel_sale_history(dedup: DataFrame) -> DataFrame:
 
 
 def repeat_sale_appreciation(dedup: DataFrame) -> DataFrame:
-    """For each resale of a parcel, the annualised growth from the previous sale's price."""
+    """For each resale of a parcel, the annualised growth from the previous sale's price.
+
+    The previous sale is found without a window per parcel: usable sales are
+    numbered 1..n in (parcel, date, id) order across ranges, and each sale is
+    joined with the one numbered just before it when both share the parcel.
+    A parcel with a large share of all sales is therefore split over tasks.
+    """
     usable = (
         dedup.select("ParcelID", "UniqueID", "SaleDate", sale_price().alias("price"))
         .where(F.col("ParcelID").isNotNull() & F.col("SaleDate").isNotNull() & (F.col("price") > 0))
     )
-    w = Window.partitionBy("ParcelID").orderBy("SaleDate", "UniqueID")
+    numbered = number_rows(usable, [F.col("ParcelID"), F.col("SaleDate"), F.col("UniqueID")], "__n")
+    previous = numbered.select(
+        (F.col("__n") + 1).alias("__n"), F.col("ParcelID").alias("__parcel"),
+        F.col("SaleDate").alias("previous_date"), F.col("price").alias("previous_price"))
     days = F.datediff("sale_date", "previous_date")
     return (
-        usable.select(
-            "ParcelID", "UniqueID",
-            F.lag("SaleDate").over(w).alias("previous_date"),
-            F.col("SaleDate").alias("sale_date"),
-            F.lag("price").over(w).alias("previous_price"),
-            "price",
-        )
-        .where(F.col("previous_date").isNotNull())
+        numbered.join(previous, "__n")
+        .where(F.col("ParcelID") == F.col("__parcel"))
+        .select("ParcelID", "UniqueID", "previous_date", F.col("SaleDate").alias("sale_date"),
+                "previous_price", "price")
         .withColumn(
             "annual_growth",
             F.when(days != 0, F.pow(F.col("price") / F.col("previous_price"), F.lit(365.25) / days) - 1),
