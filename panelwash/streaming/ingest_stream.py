@@ -1,17 +1,20 @@
-"""Streaming ingest of case CSV exports whose lines arrive in any order.
+"""Streaming ingest of CSV exports whose lines arrive in any order.
 
 Each micro-batch of lines is appended to an arrival store. For every file the
 batch touched, the job finds the contiguous prefix of lines that has arrived
 (line 1 up to the first missing line) and assembles the records in it with
 the same two-level scan as the batch loader. A record is final once its
 terminating line break (outside quotes) has arrived; the last record of a
-prefix is held back until then. Records not emitted before are checked
-against the typed layout and written once, partitioned into loaded rows and
-quarantine, and then recorded in the emitted ledger, which is the commit:
+prefix is held back until then. Records not emitted before are handed to
+the sink -- case records are checked against the typed layout and written
+once, partitioned into loaded rows and quarantine; sales records are cleaned
+and merged into a versioned clean table -- and then recorded in the emitted
+ledger, which is the commit:
 
     lines/attempt=<id>/...                          arrived lines (repeats collapse on read)
-    data/batch=<batch>-<id>/status=.../...          checked records of one micro-batch
-    emitted/batch=<batch>-<id>/...                  their (file_name, line_no); written last
+    data/batch=<batch>-<id>/status=.../...          checked case records of one micro-batch
+    clean/...                                       versions of the merged sales table
+    emitted/batch=<batch>-<id>/...                  (file_name, line_no) handled; written last
 
 A replayed micro-batch finds its ledger entry and does nothing; an attempt
 stopped before its ledger entry is ignored by readers and redone. Nothing is
@@ -28,9 +31,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from panelwash.operators.latest import latest_per_key
+from panelwash.operators.merge import upsert_latest
+from panelwash.plans import sales as S
 from panelwash.sources import upload_lines as U
-from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, UPLOAD_LINES_SCHEMA
-from panelwash.sources.tables import fresh_location
+from panelwash.sources.schemas import (
+    CASE_EXPORT_SCHEMA,
+    CLEAN_SALES_COLUMNS,
+    SALES_STAGING_COLUMNS,
+    UPLOAD_LINES_SCHEMA,
+)
+from panelwash.sources.tables import fresh_location, read_table
+from panelwash.sources.versioned import VersionedTable
+
+VERSION_TYPE = "struct<file_name:string,line_no:bigint>"
 
 
 def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -74,9 +88,11 @@ def complete_records(lines: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class CaseFileStream:
-    """The state folders of one streaming case-file ingest."""
+class LineRecordStream:
+    """The state folders of one streaming ingest of ``<kind>_`` files; subclasses
+    decide what happens to each micro-batch's newly complete records (``handle``)."""
     location: str
+    kind: str = "cases"
 
     def _read(self, spark: SparkSession, part: str) -> DataFrame | None:
         try:
@@ -98,12 +114,15 @@ class CaseFileStream:
         return committed is not None and not committed.where(
             F.col("batch").startswith(f"{batch_id:020d}-")).isEmpty()
 
+    def handle(self, records: DataFrame, tag: str, batch_id: int) -> None:
+        raise NotImplementedError
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` step: store lines, emit newly complete records, commit."""
+        """The ``foreachBatch`` step: store lines, handle newly complete records, commit."""
         spark = batch.sparkSession
         if self._has_batch(spark, batch_id):
             return
-        arrivals = U.files_of_kind(batch, "cases")
+        arrivals = U.files_of_kind(batch, self.kind)
         arrivals.write.parquet(f"{self.location}/lines/attempt={uuid.uuid4().hex}")
         arrived = self._read(spark, "lines").drop("attempt").dropDuplicates(["file_name", "line_no"])
         touched = arrivals.select("file_name").distinct()
@@ -113,12 +132,20 @@ class CaseFileStream:
             records = records.join(done, ["file_name", "line_no"], "left_anti")
         tag = f"{batch_id:020d}-{uuid.uuid4().hex}"
         records = records.persist()
-        checked = U.check_typed(records, CASE_EXPORT_SCHEMA)
-        checked.write.partitionBy("status").parquet(f"{self.location}/data/batch={tag}")
+        self.handle(records, tag, batch_id)
         (records.select("file_name", "line_no").write
          .parquet(f"{self.location}/emitted/batch={tag}"))
         records.unpersist()
 
+
+@dataclass(frozen=True)
+class CaseFileStream(LineRecordStream):
+    """Typed case rows and quarantine of the records that complete in each batch."""
+
+    def handle(self, records: DataFrame, tag: str, batch_id: int) -> None:
+        checked = U.check_typed(records, CASE_EXPORT_SCHEMA)
+        checked.write.partitionBy("status").parquet(f"{self.location}/data/batch={tag}")
+
     def _committed(self, spark: SparkSession) -> U.ParsedLoad | None:
         data = self._read(spark, "data")
         batches = self._committed_batches(spark)
@@ -139,9 +166,46 @@ class CaseFileStream:
         return None if committed is None else committed.bad
 
 
-def case_file_stream(stream: DataFrame, sink: CaseFileStream, checkpoint: str,
+@dataclass(frozen=True)
+class SalesUpsertStream(LineRecordStream):
+    """Cleans the sales records that complete in each batch and merges them into a
+    versioned clean table by UniqueID; the latest (file, line) of a UniqueID wins
+    and a record never replaces a later one. Address donors are the batch's own
+    new records. Started from a cleaned staging table (``start``)."""
+    kind: str = "sales"
+
+    @property
+    def clean(self) -> VersionedTable:
+        return VersionedTable(f"{self.location}/clean")
+
+    def start(self, started: DataFrame) -> None:
+        """Commit the starting clean table once (version -1)."""
+        self.clean.commit(started.withColumn("__version", F.lit(None).cast(VERSION_TYPE)), -1)
+
+    def handle(self, records: DataFrame, tag: str, batch_id: int) -> None:
+        spark = records.sparkSession
+        staged = (U.bind_text(records, null_words=True).where(~F.col("malformed"))
+                  .withColumn("__version", F.struct("file_name", "line_no")))
+        latest = latest_per_key(staged, ["UniqueID"], "__version")
+        cleaned = S.clean_sales(latest.select(*SALES_STAGING_COLUMNS))
+        versioned = cleaned.join(latest.select("UniqueID", "__version"), "UniqueID") \
+            .select(*CLEAN_SALES_COLUMNS, "__version")
+        stored = self.clean.current(spark)
+        merged = versioned if stored is None else upsert_latest(stored, versioned, ["UniqueID"],
+                                                                "__version")
+        self.clean.commit(merged, batch_id)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The merged clean table (21 columns)."""
+        current = self.clean.current(spark)
+        if current is None:
+            raise ValueError(f"nothing has been merged into {self.location}")
+        return current.select(*CLEAN_SALES_COLUMNS)
+
+
+def case_file_stream(stream: DataFrame, sink: LineRecordStream, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Start the streaming ingest of case files into ``sink``."""
+    """Start the streaming ingest of ``sink.kind`` files into ``sink``."""
     writer = stream.writeStream.foreachBatch(sink.process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -154,3 +218,12 @@ def run_stream_case_file_ingest(spark: SparkSession, source_dir: str) -> DataFra
     stream = line_stream(spark, source_dir, glob="upload_lines.parquet")
     case_file_stream(stream, sink, f"{base}/checkpoint").awaitTermination()
     return sink.table(spark)
+
+
+def run_stream_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = fresh_location(spark, "stream_sales_upsert")
+    sink = SalesUpsertStream(f"{base}/table")
+    sink.start(S.clean_sales_deduplicated(read_table(spark, source_dir, "sales_staging")))
+    stream = line_stream(spark, source_dir, glob="upload_lines.parquet")
+    case_file_stream(stream, sink, f"{base}/checkpoint").awaitTermination()
+    return sink.table(spark)

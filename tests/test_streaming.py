@@ -100,3 +100,23 @@ def test_case_file_stream_emits_each_record_once(spark, tmp_path):
     assert sorted(tuple(r) for r in got.select(*names).collect()) == \
         sorted(tuple(r) for r in want.good.select(*names).collect())
     assert sink.quarantine(spark).count() == want.bad.count()
+
+
+def test_sales_stream_merge_matches_batch_merge(spark, tmp_path):
+    from panelwash.plans import ingest as I
+    from panelwash.plans import sales as S
+    from panelwash.streaming import ingest_stream as IS
+
+    folder = source_dir("sf0.01")
+    staging = read_table(spark, folder, "sales_staging")
+    lines = read_table(spark, folder, "upload_lines")
+    feed = tmp_path / "feed"
+    _arrive(lines, feed, "all")
+    sink = IS.SalesUpsertStream(str(tmp_path / "table"))
+    sink.start(S.clean_sales_deduplicated(staging))
+    checkpoint = str(tmp_path / "checkpoint")
+    IS.case_file_stream(IS.line_stream(spark, str(feed)), sink, checkpoint).awaitTermination()
+    IS.case_file_stream(IS.line_stream(spark, str(feed)), sink, checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in sink.table(spark).collect())
+    want = sorted(tuple(r) for r in I.upsert_clean_sales(staging, lines).collect())
+    assert got == want
