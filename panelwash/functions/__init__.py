@@ -11,6 +11,7 @@ from panelwash.functions.numbers import (
 )
 from panelwash.functions.text import (
     address_key,
+    collated,
     equals_ignore_case,
     is_null_token,
     like_ignore_case,
@@ -28,6 +29,7 @@ from panelwash.functions.dates import (
 __all__ = [
     "address_key",
     "calendar_day",
+    "collated",
     "digits_to_bigint",
     "digits_to_int",
     "equals_ignore_case",

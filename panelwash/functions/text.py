@@ -70,3 +70,9 @@ def address_key(c: ColumnOrName) -> Column:
     collapsed to one, leading and trailing spaces removed."""
     upper = F.translate(_col(c), _LOWER_ASCII, _UPPER_ASCII)
     return F.trim(F.regexp_replace(upper, " +", " "))
+
+
+def collated(c: ColumnOrName, collation: str = "UTF8_LCASE") -> Column:
+    """The text under ``collation``, so that ``=``, grouping and joins on it follow
+    that collation (``UTF8_LCASE`` ignores case; ``UNICODE_CI_AI`` also accents)."""
+    return F.collate(_col(c), collation)
