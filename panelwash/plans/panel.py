@@ -30,7 +30,7 @@ from panelwash.functions import (
 )
 from panelwash.operators.latest import latest_per_key
 from panelwash.operators.numbering import number_rows
-from panelwash.sources.tables import read_table
+from panelwash.sources.tables import fresh_location, publish_view, read_table, write_table
 
 # Total rows that sit among countries in the case feed: the six continents in
 # the spelling the exploration used, plus the world and two groupings.
@@ -47,6 +47,17 @@ CONTINENT_ROW_NAMES = ("Africa", "Asia", "Europe", "North America", "South Ameri
 
 PANEL_KEYS = ("location", "date")
 
+# Names under which the exploration results are published as views.
+VIEW_NAMES = {
+    "fatality_rate_series": "location_death_percent",
+    "infection_rate_series": "location_infected_percent",
+    "peak_infection_rate": "countries_highest_infected",
+    "peak_deaths_by_location": "countries_highest_death_count",
+    "cases_by_continent": "continents_death_count",
+    "global_fatality_rate": "global_cases",
+    "full_coverage": "countries_vaccinated_percentage",
+}
+
 # ---------------------------------------------------------------------------
 # Current panels
 
@@ -324,11 +335,13 @@ def deaths_around_half_coverage(cases: DataFrame, half: DataFrame, days: int = 9
 
 
 def run_current_case_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_cases(spark, source_dir)
+    """Write the current case panel to a new location and return it read back."""
+    return write_table(current_cases(spark, source_dir), fresh_location(spark, "current_case_panel"))
 
 
 def run_current_dose_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_doses(spark, source_dir)
+    """Write the current dose panel to a new location and return it read back."""
+    return write_table(current_doses(spark, source_dir), fresh_location(spark, "current_dose_panel"))
 
 
 def run_joined_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -337,16 +350,19 @@ def run_joined_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_fatality_rate_series(spark: SparkSession, source_dir: str,
                              pattern: str = "%norvassa%") -> DataFrame:
-    return fatality_rate_series(current_cases(spark, source_dir), pattern)
+    return publish_view(fatality_rate_series(current_cases(spark, source_dir), pattern),
+                        VIEW_NAMES["fatality_rate_series"])
 
 
 def run_infection_rate_series(spark: SparkSession, source_dir: str,
                               location: str = "norvassa") -> DataFrame:
-    return infection_rate_series(current_cases(spark, source_dir), location)
+    return publish_view(infection_rate_series(current_cases(spark, source_dir), location),
+                        VIEW_NAMES["infection_rate_series"])
 
 
 def run_peak_infection_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return peak_infection_rate(current_cases(spark, source_dir))
+    return publish_view(peak_infection_rate(current_cases(spark, source_dir)),
+                        VIEW_NAMES["peak_infection_rate"])
 
 
 def run_ranked_infection_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +370,8 @@ def run_ranked_infection_rate(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_peak_deaths_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return peak_deaths_by_location(current_cases(spark, source_dir))
+    return publish_view(peak_deaths_by_location(current_cases(spark, source_dir)),
+                        VIEW_NAMES["peak_deaths_by_location"])
 
 
 def run_peak_deaths_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,7 +379,8 @@ def run_peak_deaths_per_capita(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_cases_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cases_by_continent(current_cases(spark, source_dir))
+    return publish_view(cases_by_continent(current_cases(spark, source_dir)),
+                        VIEW_NAMES["cases_by_continent"])
 
 
 def run_deaths_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -370,7 +388,8 @@ def run_deaths_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_global_fatality_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return global_fatality_rate(current_cases(spark, source_dir))
+    return publish_view(global_fatality_rate(current_cases(spark, source_dir)),
+                        VIEW_NAMES["global_fatality_rate"])
 
 
 def run_daily_fatality_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,7 +409,8 @@ def run_coverage_bound_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_full_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return full_coverage(run_joined_panel(spark, source_dir))
+    return publish_view(full_coverage(run_joined_panel(spark, source_dir)),
+                        VIEW_NAMES["full_coverage"])
 
 
 def run_first_vaccination_date(spark: SparkSession, source_dir: str) -> DataFrame:

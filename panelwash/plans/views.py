@@ -21,15 +21,7 @@ from panelwash.sources.tables import publish_view, read_table, snapshot_table
 COVERAGE_SNAPSHOT = "percentage_vaccinated_population"
 
 # The seven published views, in publication order.
-EXPLORATION_VIEWS = (
-    "location_death_percent",
-    "location_infected_percent",
-    "countries_highest_infected",
-    "countries_highest_death_count",
-    "continents_death_count",
-    "global_cases",
-    "countries_vaccinated_percentage",
-)
+EXPLORATION_VIEWS = tuple(P.VIEW_NAMES.values())
 
 
 def publish_exploration_views(case_reports: DataFrame, dose_reports: DataFrame,
@@ -38,14 +30,15 @@ def publish_exploration_views(case_reports: DataFrame, dose_reports: DataFrame,
     cases = publish_view(P.current_reports(case_reports), "current_case_panel")
     doses = publish_view(P.current_reports(dose_reports), "current_dose_panel")
     joined = P.joined_panel(cases, doses)
+    names = P.VIEW_NAMES
     definitions = {
-        "location_death_percent": P.fatality_rate_series(cases, pattern),
-        "location_infected_percent": P.infection_rate_series(cases, location),
-        "countries_highest_infected": P.peak_infection_rate(cases),
-        "countries_highest_death_count": P.peak_deaths_by_location(cases),
-        "continents_death_count": P.cases_by_continent(cases),
-        "global_cases": P.global_fatality_rate(cases),
-        "countries_vaccinated_percentage": P.full_coverage(joined),
+        names["fatality_rate_series"]: P.fatality_rate_series(cases, pattern),
+        names["infection_rate_series"]: P.infection_rate_series(cases, location),
+        names["peak_infection_rate"]: P.peak_infection_rate(cases),
+        names["peak_deaths_by_location"]: P.peak_deaths_by_location(cases),
+        names["cases_by_continent"]: P.cases_by_continent(cases),
+        names["global_fatality_rate"]: P.global_fatality_rate(cases),
+        names["full_coverage"]: P.full_coverage(joined),
     }
     spark = case_reports.sparkSession
     for name in EXPLORATION_VIEWS:

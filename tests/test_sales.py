@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import statistics
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import source_dir
+from panelwash.operators.quantiles import exact_median
 from panelwash.plans import sales as S
 from panelwash.plans import sales_reports as R
 from panelwash.sources.schemas import CLEAN_SALES_COLUMNS, SALES_STAGING_COLUMNS
@@ -34,9 +36,8 @@ SHORT = ["UniqueID", "ParcelID", "PropertyAddress", "SaleDate", "SalePrice", "Le
 @pytest.fixture(scope="module")
 def staging(spark):
     df = spark.createDataFrame(ROWS, ", ".join(f"{c} string" for c in SHORT))
-    missing = [c for c in SALES_STAGING_COLUMNS if c not in SHORT]
-    return df.select(*[F.col(c) if c in SHORT else F.lit("").alias(c) for c in SALES_STAGING_COLUMNS]) \
-        if missing else df
+    # The columns the cases do not use are blank, as unfilled assessment fields are.
+    return df.select(*[F.col(c) if c in SHORT else F.lit("").alias(c) for c in SALES_STAGING_COLUMNS])
 
 
 def _rows(df, *cols):
@@ -138,10 +139,8 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_exact_median_against_python(spark):
-    import statistics
     rows = [("a", v) for v in [5, 1, 3, 3, 10, 2]] + [("b", 7)] + [("c", v) for v in [1, 2]]
     df = spark.createDataFrame(rows, "k string, price bigint")
-    from panelwash.operators.quantiles import exact_median
     got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "price").collect()}
     want = {k: statistics.median([v for kk, v in rows if kk == k]) for k in "abc"}
     assert got == want
