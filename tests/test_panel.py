@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 import pytest
@@ -143,3 +144,17 @@ def test_current_reports_plan_limits_before_the_shuffle(spark):
     folder = source_dir("sf0.001")
     plan = P.current_cases(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_approximate_quantiles_within_rank_error(spark):
+    folder = source_dir("sf0.01")
+    cases = P.current_cases(spark, folder)
+    rows = cases.where("continent IS NOT NULL AND new_cases_per_million IS NOT NULL") \
+        .select("continent", "new_cases_per_million").collect()
+    for r in T.run_approx_case_rate_quantiles(spark, folder).collect():
+        values = sorted(x["new_cases_per_million"] for x in rows if x["continent"] == r["continent"])
+        assert r["n"] == len(values)
+        for q, got in ((0.5, r["approx_median"]), (0.9, r["approx_p90"])):
+            target = math.ceil(q * len(values))
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * len(values)
