@@ -71,58 +71,68 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     Returns ``file_name``, ``line_no`` (the line where the record starts),
     ``record`` (its text without the final line terminator) and ``is_header``
     (the first non-empty record of its file). Empty records are dropped.
+
+    A line starts a record when the quote parity before it is even. Within a
+    block, ``__e`` is the parity of the block's earlier lines; one aggregate
+    per block then gives the block's own parity, its last line with each value
+    of ``__e`` and its first non-blank line, and one window over the small
+    per-file block table turns these into the block's incoming parity, the
+    last record start before it and the file's header line. The lines are
+    shuffled twice: by block, and by record.
     """
     odd_quotes = (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2
-    base = lines.select(
-        "file_name", "line_no", "line",
-        odd_quotes.cast("int").alias("__q"),
-        F.floor(F.col("line_no") / block_lines).alias("__block"),
-    )
-
-    # Level 1: parity at the start of each block.
-    blocks = base.groupBy("file_name", "__block").agg((F.sum("__q") % 2).alias("__bq"))
-    before_block = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__off", F.coalesce(F.sum("__bq").over(before_block), F.lit(0)) % 2)
-
-    # Level 2: parity before each line, and the last record start up to it.
     in_block = Window.partitionBy("file_name", "__block").orderBy("line_no")
     scanned = (
-        base.join(blocks.select("file_name", "__block", "__off"), ["file_name", "__block"])
-        .withColumn("__before", (F.col("__off") + F.coalesce(
-            F.sum("__q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))) % 2)
-        .withColumn("__is_start", F.col("__before") == 0)
-        .withColumn("__local_start", F.max(F.when(F.col("__is_start"), F.col("line_no"))).over(
-            in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        lines.select(
+            "file_name", "line_no", "line",
+            odd_quotes.cast("int").alias("__q"),
+            F.floor(F.col("line_no") / block_lines).alias("__block"),
+        )
+        .withColumn("__e", F.coalesce(
+            F.sum("__q").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2)
     )
-
-    # Lines that continue a record begun in an earlier block take that block's last start.
-    last_starts = scanned.groupBy("file_name", "__block").agg(
-        F.max(F.when(F.col("__is_start"), F.col("line_no"))).alias("__last_start"))
-    last_starts = last_starts.withColumn("__prev_start", F.max("__last_start").over(before_block))
+    blank = F.col("line").rlike(r"^\r?\n?$")
+    blocks = scanned.groupBy("file_name", "__block").agg(
+        (F.sum("__q") % 2).alias("__bq"),
+        F.max(F.when(F.col("__e") == 0, F.col("line_no"))).alias("__last0"),
+        F.max(F.when(F.col("__e") == 1, F.col("line_no"))).alias("__last1"),
+        F.min(F.when(~blank, F.col("line_no"))).alias("__first_text"),
+    )
+    per_file = Window.partitionBy("file_name").orderBy("__block")
+    earlier = per_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        blocks.withColumn("__off", F.coalesce(F.sum("__bq").over(earlier), F.lit(0)) % 2)
+        .withColumn("__last_start", F.when(F.col("__off") == 0, F.col("__last0"))
+                    .otherwise(F.col("__last1")))
+        .withColumn("__prev_start", F.max("__last_start").over(earlier))
+        .withColumn("__header_line", F.min("__first_text").over(
+            per_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .select("file_name", "__block", "__off", "__prev_start", "__header_line")
+    )
+    # The lines are already partitioned by block, so only the block table moves
+    # (or is broadcast, when adaptive execution measures it small enough).
     starts = (
-        scanned.join(last_starts.select("file_name", "__block", "__prev_start"),
-                     ["file_name", "__block"])
-        .withColumn("__start", F.coalesce("__local_start", "__prev_start"))
+        scanned.join(blocks, ["file_name", "__block"])
+        .withColumn("__is_start", F.col("__e") == F.col("__off"))
+        .withColumn("__start", F.coalesce(
+            F.max(F.when(F.col("__is_start"), F.col("line_no"))).over(
+                in_block.rowsBetween(Window.unboundedPreceding, 0)),
+            F.col("__prev_start")))
     )
-
     records = (
         starts.groupBy("file_name", F.col("__start").alias("line_no"))
-        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"))
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"),
+             F.first("__header_line").alias("__header_line"))
         .select(
             "file_name", "line_no",
             F.regexp_replace(
                 F.array_join(F.transform("__parts", lambda p: p["line"]), ""), r"\r?\n$", ""
             ).alias("record"),
+            (F.col("line_no") == F.col("__header_line")).alias("is_header"),
         )
         .where(F.col("record") != "")
     )
-    headers = records.groupBy("file_name").agg(F.min("line_no").alias("__header_line"))
-    return (
-        records.join(headers, "file_name")
-        .withColumn("is_header", F.col("line_no") == F.col("__header_line"))
-        .drop("__header_line")
-    )
+    return records
 
 
 def split_fields(record: Column) -> Column:
