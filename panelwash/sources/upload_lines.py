@@ -65,12 +65,14 @@ def file_kind(file_name: Column) -> Column:
     return F.substring_index(file_name, "_", 1)
 
 
-def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES,
+                     with_end: bool = False) -> DataFrame:
     """Join physical lines into CSV records.
 
     Returns ``file_name``, ``line_no`` (the line where the record starts),
     ``record`` (its text without the final line terminator) and ``is_header``
-    (the first non-empty record of its file). Empty records are dropped.
+    (the first non-empty record of its file), and with ``with_end`` also
+    ``last_line``, the record's last line. Empty records are dropped.
 
     A line starts a record when the quote parity before it is even. Within a
     block, ``__e`` is the parity of the block's earlier lines; one aggregate
@@ -122,17 +124,19 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFr
     records = (
         starts.groupBy("file_name", F.col("__start").alias("line_no"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__parts"),
-             F.first("__header_line").alias("__header_line"))
+             F.first("__header_line").alias("__header_line"),
+             F.max("line_no").alias("last_line"))
         .select(
             "file_name", "line_no",
             F.regexp_replace(
                 F.array_join(F.transform("__parts", lambda p: p["line"]), ""), r"\r?\n$", ""
             ).alias("record"),
             (F.col("line_no") == F.col("__header_line")).alias("is_header"),
+            "last_line",
         )
         .where(F.col("record") != "")
     )
-    return records
+    return records if with_end else records.drop("last_line")
 
 
 def split_fields(record: Column) -> Column:

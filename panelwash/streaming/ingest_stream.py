@@ -5,20 +5,21 @@ batch touched, the job finds the contiguous prefix of lines that has arrived
 (line 1 up to the first missing line) and assembles the records in it with
 the same two-level scan as the batch loader. A record is final once its
 terminating line break (outside quotes) has arrived; the last record of a
-prefix is held back until then. Records not emitted before are handed to
-the sink -- case records are checked against the typed layout and written
-once, partitioned into loaded rows and quarantine; sales records are cleaned
-and merged into a versioned clean table -- and then recorded in the emitted
-ledger, which is the commit:
+prefix is held back until then. New final records are handed to the sink --
+case records are checked against the typed layout and written once,
+partitioned into loaded rows and quarantine; sales records are cleaned and
+merged into a versioned clean table -- and then the batch is committed:
 
-    lines/attempt=<id>/...                          arrived lines (repeats collapse on read)
+    lines/attempt=<id>/file_name=<f>/...            arrived lines (repeats collapse on read)
     data/batch=<batch>-<id>/status=.../...          checked case records of one micro-batch
     clean/...                                       versions of the merged sales table
-    emitted/batch=<batch>-<id>/...                  (file_name, line_no) handled; written last
+    commits/batch=<batch>-<id>/...                  per file, the line after its last handled
+                                                    record; written last
 
-A replayed micro-batch finds its ledger entry and does nothing; an attempt
-stopped before its ledger entry is ignored by readers and redone. Nothing is
-deleted.
+Each file's frontier -- the line after its last committed record -- is a
+record boundary, so a batch reads only the lines from there on.
+A replayed micro-batch finds its commit and does nothing; an attempt stopped
+before its commit is ignored by readers and redone. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -58,17 +59,21 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
 
 
 def complete_records(lines: DataFrame) -> DataFrame:
-    """Records of each file's arrived prefix whose terminating line has arrived.
-
-    ``lines`` holds the arrived lines of some files. The prefix of a file runs
-    from line 1 to the line before the first missing one.
+    """Records of each file's arrived lines that are final.
+
+    ``lines`` holds arrived lines of some files from each file's ``__from``
+    line on, where ``__from`` is a record boundary (1 at the start of a file).
+    The usable part runs from ``__from`` to the line before the first missing
+    one; its last record counts only once its terminating line has arrived.
+    Returns ``file_name``, ``line_no`` (record start), ``record``, ``is_header``
+    (only when reading from the start of the file) and ``next_line`` (the line
+    after the record).
     """
     present = lines.select("file_name", "line_no").distinct()
-    starts = present.select("file_name").distinct().withColumn("line_no", F.lit(0).cast("bigint"))
-    candidates = present.unionByName(starts)
+    sentinels = lines.select("file_name", (F.col("__from") - 1).alias("line_no")).distinct()
     nexts = present.select("file_name", (F.col("line_no") - 1).alias("line_no"))
-    gaps = (candidates.join(nexts, ["file_name", "line_no"], "left_anti")
-            .groupBy("file_name").agg((F.min("line_no")).alias("__prefix_end")))
+    gaps = (present.unionByName(sentinels).join(nexts, ["file_name", "line_no"], "left_anti")
+            .groupBy("file_name").agg(F.min("line_no").alias("__prefix_end")))
     prefix = (lines.join(gaps, "file_name")
               .where(F.col("line_no") <= F.col("__prefix_end")).drop("__prefix_end"))
 
@@ -76,14 +81,18 @@ def complete_records(lines: DataFrame) -> DataFrame:
     closing = prefix.groupBy("file_name").agg(
         (F.sum(odd_quotes) % 2 == 0).alias("__even"),
         F.max_by(F.col("line").endswith("\n"), F.col("line_no")).alias("__terminated"),
+        F.max("line_no").alias("__end"),
+        F.min("__from").alias("__from"),
     )
-    records = U.assemble_records(prefix)
+    records = U.assemble_records(prefix.drop("__from"), with_end=True)
     last = records.groupBy("file_name").agg(F.max("line_no").alias("__last_start"))
     return (
         records.join(closing, "file_name").join(last, "file_name")
         .where((F.col("line_no") < F.col("__last_start"))
                | (F.col("__even") & F.col("__terminated")))
-        .select("file_name", "line_no", "record", "is_header")
+        .select("file_name", "line_no", "record",
+                (F.col("is_header") & (F.col("__from") == 1)).alias("is_header"),
+                (F.col("last_line") + 1).alias("next_line"))
     )
 
 
@@ -100,14 +109,20 @@ class LineRecordStream:
         except AnalysisException:
             return None
 
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        return self._read(spark, "commits")
+
     def _committed_batches(self, spark: SparkSession) -> DataFrame | None:
-        emitted = self._read(spark, "emitted")
-        return None if emitted is None else emitted.select("batch").distinct()
+        commits = self._commits(spark)
+        return None if commits is None else commits.select("batch").distinct()
 
-    def emitted(self, spark: SparkSession) -> DataFrame | None:
-        """(file_name, line_no) of every committed record."""
-        emitted = self._read(spark, "emitted")
-        return None if emitted is None else emitted.select("file_name", "line_no")
+    def frontier(self, spark: SparkSession) -> DataFrame | None:
+        """Per file, the line after its last committed record (a record boundary)."""
+        commits = self._commits(spark)
+        if commits is None:
+            return None
+        return (commits.where(F.col("file_name").isNotNull())
+                .groupBy("file_name").agg(F.max("next_line").alias("next_line")))
 
     def _has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         committed = self._committed_batches(spark)
@@ -118,23 +133,38 @@ class LineRecordStream:
         raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` step: store lines, handle newly complete records, commit."""
+        """The ``foreachBatch`` step: store lines, handle newly final records, commit.
+
+        Only lines at or after each touched file's frontier are read, and the
+        arrival store is partitioned by file so those reads prune to the
+        touched files; a batch costs the new lines plus any lines still
+        waiting for an earlier one.
+        """
         spark = batch.sparkSession
         if self._has_batch(spark, batch_id):
             return
         arrivals = U.files_of_kind(batch, self.kind)
-        arrivals.write.parquet(f"{self.location}/lines/attempt={uuid.uuid4().hex}")
-        arrived = self._read(spark, "lines").drop("attempt").dropDuplicates(["file_name", "line_no"])
+        (arrivals.write.partitionBy("file_name")
+         .parquet(f"{self.location}/lines/attempt={uuid.uuid4().hex}"))
         touched = arrivals.select("file_name").distinct()
-        records = complete_records(arrived.join(touched, "file_name", "left_semi"))
-        done = self.emitted(spark)
-        if done is not None:
-            records = records.join(done, ["file_name", "line_no"], "left_anti")
+        frontier = self.frontier(spark)
+        todo = touched if frontier is None else touched.join(frontier, "file_name", "left")
+        todo = todo.select("file_name", F.coalesce(
+            F.col("next_line") if frontier is not None else F.lit(None).cast("bigint"),
+            F.lit(1).cast("bigint")).alias("__from"))
+        arrived = (
+            self._read(spark, "lines").drop("attempt")
+            .join(todo, "file_name")
+            .where(F.col("line_no") >= F.col("__from"))
+            .dropDuplicates(["file_name", "line_no"])
+        )
+        records = complete_records(arrived).persist()
         tag = f"{batch_id:020d}-{uuid.uuid4().hex}"
-        records = records.persist()
         self.handle(records, tag, batch_id)
-        (records.select("file_name", "line_no").write
-         .parquet(f"{self.location}/emitted/batch={tag}"))
+        advanced = records.groupBy("file_name").agg(F.max("next_line").alias("next_line"))
+        marker = spark.createDataFrame([(None, None)], "file_name string, next_line bigint")
+        (advanced.unionByName(marker).coalesce(1).write
+         .parquet(f"{self.location}/commits/batch={tag}"))
         records.unpersist()
 
 

@@ -120,3 +120,28 @@ def test_sales_stream_merge_matches_batch_merge(spark, tmp_path):
     got = sorted(tuple(r) for r in sink.table(spark).collect())
     want = sorted(tuple(r) for r in I.upsert_clean_sales(staging, lines).collect())
     assert got == want
+
+
+def test_case_file_stream_with_lines_arriving_backwards(spark, tmp_path):
+    from panelwash.sources import upload_lines as U
+    from panelwash.sources.schemas import CASE_EXPORT_SCHEMA
+    from panelwash.streaming import ingest_stream as IS
+
+    lines = read_table(spark, source_dir("sf0.001"), "upload_lines")
+    feed = tmp_path / "feed"
+    sink = IS.CaseFileStream(str(tmp_path / "table"))
+    checkpoint = str(tmp_path / "checkpoint")
+    top = lines.agg(F.max("line_no")).collect()[0][0]
+    cuts = [top + 1, top * 3 // 4, top // 2, top // 4, 0]
+    # The last quarter of every file arrives first, the first quarter last.
+    for i in range(4):
+        part = lines.where((F.col("line_no") >= cuts[i + 1]) & (F.col("line_no") < cuts[i]))
+        _arrive(part, feed, f"part{i}")
+        IS.case_file_stream(IS.line_stream(spark, str(feed)), sink, checkpoint).awaitTermination()
+        if i < 3:
+            # Line 1 has not arrived, so no record can be final yet.
+            assert sink.frontier(spark).count() == 0
+    want = U.store_checked(U.check_case_lines(lines), str(tmp_path / "batch"), CASE_EXPORT_SCHEMA)
+    names = [f.name for f in CASE_EXPORT_SCHEMA.fields] + ["file_name", "line_no"]
+    assert sorted(tuple(r) for r in sink.table(spark).select(*names).collect()) == \
+        sorted(tuple(r) for r in want.good.select(*names).collect())
