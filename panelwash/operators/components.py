@@ -30,10 +30,15 @@ MAX_ROUNDS = 200
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably: ``checkpoint()`` when the session names a
-    checkpoint folder, else a table in a new shared location."""
+    """Materialise ``df`` reliably: ``checkpoint()`` into the context's checkpoint
+    folder when it has one, else a table in a new location of the shared folder."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    try:
+        has_folder = bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) write a table instead.
+        has_folder = False
+    if has_folder:
         return df.checkpoint(eager=True)
     return write_table(df, fresh_location(spark, "components"))
 

@@ -24,13 +24,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def shared_root(spark: SparkSession) -> str:
-    """Shared folder for written tables and checkpoints, taken from the session."""
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder, if the session names one."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    if root:
+        return root
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) only carry the setting.
+        return None
+
+
+def shared_root(spark: SparkSession) -> str:
+    """Shared folder for written tables: the checkpoint folder, else the SQL warehouse."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return str(root).rstrip("/")
 
 
