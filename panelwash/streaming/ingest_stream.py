@@ -58,19 +58,20 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def complete_records(lines: DataFrame) -> DataFrame:
+def complete_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """Records of each file's arrived lines that are final.
 
-    ``lines`` holds arrived lines of some files from each file's ``__from``
-    line on, where ``__from`` is a record boundary (1 at the start of a file).
+    ``lines`` holds the distinct arrived lines of some files from each file's
+    ``__from`` line on (given per file in ``starts``), where ``__from`` is a
+    record boundary (1 at the start of a file).
     The usable part runs from ``__from`` to the line before the first missing
     one; its last record counts only once its terminating line has arrived.
     Returns ``file_name``, ``line_no`` (record start), ``record``, ``is_header``
     (only when reading from the start of the file) and ``next_line`` (the line
     after the record).
     """
-    present = lines.select("file_name", "line_no").distinct()
-    sentinels = lines.select("file_name", (F.col("__from") - 1).alias("line_no")).distinct()
+    present = lines.select("file_name", "line_no")
+    sentinels = starts.select("file_name", (F.col("__from") - 1).alias("line_no"))
     nexts = present.select("file_name", (F.col("line_no") - 1).alias("line_no"))
     gaps = (present.unionByName(sentinels).join(nexts, ["file_name", "line_no"], "left_anti")
             .groupBy("file_name").agg(F.min("line_no").alias("__prefix_end")))
@@ -157,8 +158,9 @@ class LineRecordStream:
             .join(todo, "file_name")
             .where(F.col("line_no") >= F.col("__from"))
             .dropDuplicates(["file_name", "line_no"])
+            .persist()
         )
-        records = complete_records(arrived).persist()
+        records = complete_records(arrived, todo).persist()
         tag = f"{batch_id:020d}-{uuid.uuid4().hex}"
         self.handle(records, tag, batch_id)
         advanced = records.groupBy("file_name").agg(F.max("next_line").alias("next_line"))
@@ -166,6 +168,7 @@ class LineRecordStream:
         (advanced.unionByName(marker).coalesce(1).write
          .parquet(f"{self.location}/commits/batch={tag}"))
         records.unpersist()
+        arrived.unpersist()
 
 
 @dataclass(frozen=True)
