@@ -50,6 +50,27 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number"
     )
 
 
+def running_total(df: DataFrame, order: Sequence[Column], weight: str,
+                  name: str = "running_total", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the sum of ``weight`` over all rows up to this one in ``order``
+    (a total order), computed per range and offset by the ranges before it."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+    upto = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("__local", F.sum(weight).over(upto))
+    sizes = ranged.groupBy("__range").agg(F.sum(weight).alias("__size"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__size").over(before), F.lit(0))
+                           .alias("__offset"))
+    # One offset row per range: the broadcast side is bounded by the partition count.
+    return (
+        local.join(F.broadcast(offsets), "__range")
+        .withColumn(name, F.col("__offset") + F.col("__local"))
+        .drop("__range", "__local", "__offset")
+    )
+
+
 def expand_copies(df: DataFrame, first: str, last: str, name: str,
                   chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One output row per number in ``first..last`` of each row, in column ``name``.

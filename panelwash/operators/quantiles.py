@@ -1,19 +1,23 @@
 """Exact medians without gathering a group's values in one place.
 
 Values are first counted per (group, value) -- a hash aggregation that Spark
-pre-aggregates map-side -- and only these distinct values are ordered within
-each group to find the middle positions. A group with a large share of the
-rows therefore costs one row per distinct value, and the ordering spills to
-disk like any sort.
+pre-aggregates map-side -- so a group with a large share of the rows costs one
+row per distinct value. A running count over all groups in (group, value)
+order is then computed range by range, each group's count and starting offset
+come from one aggregation, and the rows that hold the middle positions are
+found with an equi-join on the group keys (split by adaptive execution when a
+group is large). No window runs per group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwash.operators.numbering import running_total
+
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Per group of ``keys``: the median of non-NULL ``value`` (mean of the two middle
@@ -23,12 +27,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(*keys)
-    ranked = (
-        counts.withColumn("__upto", F.sum("__c").over(w_run))
-        .withColumn("__n", F.sum("__c").over(w_all))
-    )
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
+    upto = running_total(counts, order, "__c", "__upto")
+    groups = upto.groupBy(*keys).agg(
+        F.min(F.col("__upto") - F.col("__c")).alias("__base"), F.sum("__c").alias("__n"))
+    located = upto.join(groups, list(keys)).withColumn("__upto", F.col("__upto") - F.col("__base"))
     lower = F.floor((F.col("__n") + 1) / 2)
     upper = F.floor(F.col("__n") / 2) + 1
     first_pos = F.col("__upto") - F.col("__c") + 1
@@ -36,8 +39,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     def covers(pos):
         return (first_pos <= pos) & (F.col("__upto") >= pos)
 
+    middle = located.where(covers(lower) | covers(upper))
     return (
-        ranked.groupBy(*keys)
+        middle.groupBy(*keys)
         .agg(
             F.max("__n").alias("__n"),
             F.max(F.when(covers(lower), F.col(value))).alias("__lo"),
