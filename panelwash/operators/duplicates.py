@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwash.operators.latest import first_per_group
-from panelwash.operators.numbering import expand_copies
+from panelwash.operators.numbering import expand_copies, running_total
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -24,18 +24,25 @@ def find_duplicates(df: DataFrame, keys: Sequence[str], order_col: str,
 
     Identical rows are first collapsed into one row with a copy count (a hash
     aggregation that merges copies inside each map task), so a record repeated
-    many times costs one row in the ordering. Each group's rows are then
-    ordered by ``order_col`` and the copies take consecutive numbers; rows
-    numbered 2 or more are expanded back, spread over the tasks. A report
-    only: the input is not changed.
+    many times costs one row. Positions come from a running count over all
+    groups in (keys, ``order_col``) order, computed range by range, minus each
+    group's starting offset (joined NULL-safely on the keys); no window runs
+    per group. Copies take consecutive numbers, and rows numbered 2 or more
+    are expanded back, spread over the tasks. A report only: the input is not
+    changed.
     """
     columns = df.columns
     counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
-    w = (Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(order_col).asc_nulls_first()]
+    upto = running_total(counted, order, "__copies", "__upto")
+    bases = upto.groupBy(*keys).agg(F.min(F.col("__upto") - F.col("__copies")).alias("__base"))
+    bases = bases.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)], "__base")
+    cond = [upto[k].eqNullSafe(bases[f"__key_{i}"]) for i, k in enumerate(keys)]
     ends = (
-        counted.withColumn("__last", F.sum("__copies").over(w))
+        upto.join(bases, cond)
+        .withColumn("__last", F.col("__upto") - F.col("__base"))
         .withColumn("__from", F.greatest(F.col("__last") - F.col("__copies") + 1, F.lit(2)))
+        .select(*columns, "__from", "__last")
     )
     return (
         expand_copies(ends, "__from", "__last", name)
