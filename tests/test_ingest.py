@@ -12,7 +12,7 @@ from conftest import source_dir
 from csv_reference import file_records, split_fields
 from panelwash.plans import ingest as I
 from panelwash.sources import upload_lines as U
-from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, SALES_STAGING_COLUMNS
+from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, DOSE_EXPORT_SCHEMA, SALES_STAGING_COLUMNS
 from panelwash.sources.tables import read_table
 
 
@@ -67,27 +67,56 @@ def test_sales_staging_matches_reference(lines):
     assert got == want
 
 
-def test_case_load_matches_reference(lines, tmp_path):
+@pytest.mark.parametrize("kind", ["cases", "doses"])
+def test_typed_load_matches_reference(lines, tmp_path, kind):
+    schema = CASE_EXPORT_SCHEMA if kind == "cases" else DOSE_EXPORT_SCHEMA
+    check = U.check_case_lines if kind == "cases" else U.check_dose_lines
     want_good, want_bad = {}, set()
-    for key, fields in _reference(lines.collect(), "cases").items():
-        typed = [_typed_reference(v, q, f.dataType)
-                 for (v, q), f in zip(fields, CASE_EXPORT_SCHEMA.fields)]
-        if len(fields) != len(CASE_EXPORT_SCHEMA.fields) or "BAD" in typed:
+    for key, fields in _reference(lines.collect(), kind).items():
+        typed = [_typed_reference(v, q, f.dataType) for (v, q), f in zip(fields, schema.fields)]
+        if len(fields) != len(schema.fields) or "BAD" in typed:
             want_bad.add(key)
         else:
             want_good[key] = tuple(typed)
-    load = U.store_checked(U.check_case_lines(lines), str(tmp_path / "cases"), CASE_EXPORT_SCHEMA)
-    names = [f.name for f in CASE_EXPORT_SCHEMA.fields]
+    load = U.store_checked(check(lines), str(tmp_path / kind), schema)
+    names = [f.name for f in schema.fields]
     got = {(r["file_name"], r["line_no"]): tuple(r[c] for c in names) for r in load.good.collect()}
     assert got == want_good
     assert {(r["file_name"], r["line_no"]) for r in load.bad.collect()} == want_bad
 
 
-def test_reject_report_adds_up(spark, lines):
-    rows = I.csv_reject_report(lines).collect()
-    assert {r["file_name"] for r in rows} == {r[0] for r in lines.select("file_name").distinct().collect()}
-    for r in rows:
-        assert r["records"] == r["loaded"] + r["rejected"]
+def test_null_token_staging_matches_reference(lines):
+    want = {}
+    for key, fields in _reference(lines.collect(), "sales").items():
+        values = [None if (not q and v == "\\N") or v.lower() in ("", "null") else v
+                  for v, q in fields][:19]
+        values += [None] * (19 - len(values))
+        want[key] = tuple(values)
+    got = {(r["file_name"], r["line_no"]): tuple(r[c] for c in SALES_STAGING_COLUMNS)
+           for r in U.load_sales_lines(lines, null_words=True).collect()}
+    assert got == want
+
+
+def test_reject_report_matches_reference(spark, lines):
+    rows = {r["file_name"]: r for r in I.csv_reject_report(lines).collect()}
+    assert set(rows) == {r[0] for r in lines.select("file_name").distinct().collect()}
+    all_lines = lines.collect()
+    for kind, schema in (("cases", CASE_EXPORT_SCHEMA), ("doses", DOSE_EXPORT_SCHEMA),
+                         ("sales", None)):
+        per_file = collections.Counter()
+        loaded = collections.Counter()
+        for (name, _), fields in _reference(all_lines, kind).items():
+            per_file[name] += 1
+            if schema is None:
+                ok = len(fields) == 19
+            else:
+                typed = [_typed_reference(v, q, f.dataType) for (v, q), f in zip(fields, schema.fields)]
+                ok = len(fields) == len(schema.fields) and "BAD" not in typed
+            loaded[name] += ok
+        for name, n in per_file.items():
+            r = rows[name]
+            assert (r["kind"], r["records"], r["loaded"], r["rejected"]) == (
+                kind, n, loaded[name], n - loaded[name])
 
 
 # Made-up upload: a quoted line break, doubled quotes, \N, a blank line, a
@@ -141,3 +170,22 @@ def test_incremental_load_is_exactly_once(spark, tmp_path):
     assert table.select("file_name", "line_no").distinct().count() == expected
     quarantined = loader.quarantine(spark)
     assert quarantined.count() == quarantined.select("file_name", "line_no").distinct().count()
+
+
+def test_upsert_replaces_and_inserts_by_unique_id(spark):
+    from panelwash.plans import sales as S
+    folder = source_dir("sf0.01")
+    staging = read_table(spark, folder, "sales_staging")
+    lines = read_table(spark, folder, "upload_lines")
+    merged = I.upsert_clean_sales(staging, lines)
+    started = S.clean_sales_deduplicated(staging)
+    new = I.new_sales_records(lines).select("UniqueID").distinct()
+    assert merged.count() == merged.select("UniqueID").distinct().count()
+    # Every id is either a new record or an untouched started row, and no id is lost.
+    untouched = started.join(new, "UniqueID", "left_anti")
+    assert untouched.exceptAll(merged).count() == 0
+    ids = merged.select("UniqueID")
+    assert ids.join(started.select("UniqueID").union(new), "UniqueID", "left_anti").count() == 0
+    assert started.select("UniqueID").union(new).distinct().count() == ids.count()
+    again = I.upsert_clean_sales(staging, lines)
+    assert sorted(merged.collect()) == sorted(again.collect())
