@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwash.functions import calendar_day, month_start
-from panelwash.plans.panel import CURRENT_CASES_SQL, CURRENT_DOSES_SQL, current_cases, current_doses
+from panelwash.functions import not_in_ignore_case, percent
+from panelwash.plans.panel import (
+    CONTINENT_NAMES,
+    CURRENT_CASES_SQL,
+    CURRENT_DOSES_SQL,
+    JOINED_SQL,
+    current_cases,
+    current_doses,
+    joined_panel,
+)
 
 # Accuracy of approximate percentiles: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -181,6 +190,23 @@ def approx_case_rate_quantiles(cases: DataFrame) -> DataFrame:
     )
 
 
+def continent_vaccination_progress(joined: DataFrame) -> DataFrame:
+    """Per continent and month: countries reporting, their fully vaccinated people
+    (each country's peak in the month) and that as a share of their population."""
+    countries = (
+        joined.where(F.col("continent").isNotNull() & not_in_ignore_case("location", CONTINENT_NAMES))
+        .groupBy("continent", "location", month_start("date").alias("month"))
+        .agg(F.max("people_fully_vaccinated").alias("__fully"), F.max("population").alias("__pop"))
+        .where(F.col("__fully").isNotNull() & F.col("__pop").isNotNull())
+    )
+    return (
+        countries.groupBy("continent", "month")
+        .agg(F.count(F.lit(1)).alias("countries"),
+             F.sum("__fully").alias("fully_vaccinated"), F.sum("__pop").alias("population"))
+        .withColumn("vaccinated_share", percent("fully_vaccinated", "population"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners
 
@@ -221,6 +247,11 @@ def run_test_positivity_by_month(spark: SparkSession, source_dir: str) -> DataFr
     return test_positivity_by_month(current_doses(spark, source_dir))
 
 
+def run_continent_vaccination_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return continent_vaccination_progress(
+        joined_panel(current_cases(spark, source_dir), current_doses(spark, source_dir)))
+
+
 def run_approx_case_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_case_rate_quantiles(current_cases(spark, source_dir))
 
@@ -304,3 +335,17 @@ SELECT location, date_trunc('month', date)::DATE AS month, sum(new_tests)::BIGIN
        avg(positive_rate) AS mean_positive_rate, count(*) AS report_days
 FROM ({CURRENT_DOSES_SQL}) WHERE new_tests IS NOT NULL OR positive_rate IS NOT NULL GROUP BY 1, 2
 """
+
+CONTINENT_VACCINATION_PROGRESS_SQL = f"""
+WITH c AS (
+  SELECT continent, location, date_trunc('month', date)::DATE AS month,
+         max(people_fully_vaccinated) AS fully, max(population) AS pop
+  FROM ({JOINED_SQL})
+  WHERE continent IS NOT NULL
+    AND lower(location) NOT IN ('north america', 'south america', 'asia', 'africa', 'europe', 'oceania')
+  GROUP BY 1, 2, 3)
+SELECT continent, month, count(*) AS countries, sum(fully)::BIGINT AS fully_vaccinated,
+       sum(pop)::BIGINT AS population,
+       sum(fully)::DOUBLE / nullif(sum(pop), 0)::DOUBLE * 100.0 AS vaccinated_share
+FROM c WHERE fully IS NOT NULL AND pop IS NOT NULL GROUP BY 1, 2
+"""

@@ -115,6 +115,26 @@ def median_price_by_city_year(dedup: DataFrame) -> DataFrame:
     )
 
 
+def sale_price_outliers(dedup: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Sales priced below 1/``factor`` or above ``factor`` times their city and year's
+    exact median: the suspicious prices to review before modelling or reporting."""
+    keys = ["Property_City", "year"]
+    usable = (
+        dedup.select("UniqueID", "Property_City", F.year("SaleDate").alias("year"),
+                     sale_price().alias("price"))
+        .where(F.col("Property_City").isNotNull() & F.col("year").isNotNull()
+               & F.col("price").isNotNull())
+    )
+    medians = exact_median(usable, keys, "price", "median_price").drop("__n")
+    ratio = F.try_divide(F.col("price").cast("double"), F.col("median_price"))
+    return (
+        usable.join(medians, keys)
+        .withColumn("ratio", ratio)
+        .where((F.col("ratio") < 1.0 / factor) | (F.col("ratio") > factor))
+        .select("UniqueID", "Property_City", "year", "price", "median_price", "ratio")
+    )
+
+
 def parcel_sale_history(dedup: DataFrame) -> DataFrame:
     """Per parcel: number of sales and its sale dates in order as one text value."""
     dated = F.when(F.col("SaleDate").isNotNull(), F.struct("SaleDate", "UniqueID"))
@@ -238,6 +258,10 @@ def run_median_price_by_city_year(spark: SparkSession, source_dir: str) -> DataF
     return median_price_by_city_year(_dedup(spark, source_dir))
 
 
+def run_sale_price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sale_price_outliers(_dedup(spark, source_dir))
+
+
 def run_parcel_sale_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return parcel_sale_history(_dedup(spark, source_dir))
 
@@ -365,3 +389,16 @@ SELECT LegalReference, count(DISTINCT ParcelID) AS parcels, count(DISTINCT Uniqu
 FROM ({S.NORMALIZE_NULL_TOKENS_SQL}) WHERE LegalReference IS NOT NULL GROUP BY LegalReference
 HAVING count(DISTINCT ParcelID) >= 2
 """
+
+SALE_PRICE_OUTLIERS_SQL = f"""
+WITH u AS (
+  SELECT UniqueID, Property_City, year(SaleDate)::INTEGER AS year, {_duck_money('SalePrice')} AS price
+  FROM ({_DEDUP})),
+m AS (SELECT Property_City, year, median(price)::DOUBLE AS median_price FROM u
+      WHERE Property_City IS NOT NULL AND year IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2)
+SELECT u.UniqueID, u.Property_City, u.year, u.price, m.median_price,
+       u.price::DOUBLE / nullif(m.median_price, 0) AS ratio
+FROM u JOIN m ON u.Property_City = m.Property_City AND u.year = m.year
+WHERE u.price IS NOT NULL
+  AND (u.price::DOUBLE / nullif(m.median_price, 0) < 0.1 OR u.price::DOUBLE / nullif(m.median_price, 0) > 10.0)
+"""
