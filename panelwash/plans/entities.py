@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwash.functions import address_key
+from panelwash.functions import address_key, money_to_bigint
 from panelwash.operators.components import connected_components
 from panelwash.plans import sales as S
 from panelwash.sources.tables import read_table
@@ -63,6 +63,46 @@ def owner_address_clusters(normalized: DataFrame) -> DataFrame:
     return owners.join(groups, "component").select("OwnerName", "owner_group", "group_size")
 
 
+def duplicate_sale_matcher(normalized: DataFrame) -> DataFrame:
+    """Group sale records that describe one sale despite differing ids, address
+    spelling or a missing field.
+
+    Two records match when they agree on parcel, sale date and price; or on
+    normalised address, sale date and price; or on deed reference and parcel.
+    Each rule needs all its fields, so a record missing one field can still
+    match through another rule. Matches are transitive. Returns per UniqueID
+    the sale it belongs to (``sale_id``, the smallest UniqueID in text order)
+    and the number of records of that sale.
+    """
+    dated = S.standardize_sale_dates(normalized).where(F.col("UniqueID").isNotNull())
+    day = F.date_format("SaleDate", "yyyy-MM-dd")
+    price = money_to_bigint("SalePrice").cast("string")
+    keys = [
+        F.when(F.col("ParcelID").isNotNull() & F.col("SaleDate").isNotNull() & price.isNotNull(),
+               F.concat_ws("|", F.lit("p"), F.col("ParcelID"), day, price)),
+        F.when(F.col("PropertyAddress").isNotNull() & F.col("SaleDate").isNotNull() & price.isNotNull(),
+               F.concat_ws("|", F.lit("a"), address_key("PropertyAddress"), day, price)),
+        F.when(F.col("LegalReference").isNotNull() & F.col("ParcelID").isNotNull(),
+               F.concat_ws("|", F.lit("d"), F.col("LegalReference"), F.col("ParcelID"))),
+    ]
+    record = F.concat(F.lit("r:"), F.col("UniqueID"))
+    edges = _edges(dated, record, [F.concat(F.lit("k:"), k) for k in keys])
+    loops = dated.select(record.alias("src"), record.alias("dst"))
+    labels = connected_components(edges.unionByName(loops))
+    members = (
+        labels.where(F.col("node").startswith("r:"))
+        .select(F.expr("substring(node, 3)").alias("UniqueID"), "component")
+    )
+    groups = members.groupBy("component").agg(
+        F.min("UniqueID").alias("sale_id"), F.count(F.lit(1)).alias("records"))
+    return members.join(groups, "component").select("UniqueID", "sale_id", "records")
+
+
+def run_duplicate_sale_matcher(spark: SparkSession, source_dir: str) -> DataFrame:
+    return duplicate_sale_matcher(
+        S.normalize_null_tokens(read_table(spark, source_dir, "sales_staging")))
+
+
 def run_property_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     return property_entity_resolution(
         S.normalize_null_tokens(read_table(spark, source_dir, "sales_staging")))
@@ -74,7 +114,8 @@ def run_owner_address_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _duck_key(c: str) -> str:
-    return f"trim(regexp_replace(upper({c}), ' +', ' ', 'g'), ' ')"
+    upper = f"translate({c}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return f"trim(regexp_replace({upper}, ' +', ' ', 'g'), ' ')"
 
 
 _NORMALIZED = S.NORMALIZE_NULL_TOKENS_SQL
@@ -110,3 +151,37 @@ SELECT o.OwnerName, g.owner_group, g.group_size FROM own o JOIN (
   SELECT comp, min(OwnerName) AS owner_group, count(*) AS group_size FROM own GROUP BY comp) g
 ON o.comp = g.comp
 """
+
+_DATED = S.STANDARDIZE_SALE_DATES_SQL
+
+
+def _duck_price(c: str) -> str:
+    stripped = f"regexp_replace({c}, '[$,]', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({stripped}, '[0-9]+') "
+            f"THEN CAST(TRY_CAST({stripped} AS BIGINT) AS VARCHAR) END")
+
+
+DUPLICATE_SALE_MATCHER_SQL = f"""
+WITH RECURSIVE n AS (SELECT * FROM ({_DATED}) WHERE UniqueID IS NOT NULL),
+k AS (
+  SELECT UniqueID,
+         CASE WHEN ParcelID IS NOT NULL AND SaleDate IS NOT NULL AND {_duck_price('SalePrice')} IS NOT NULL
+              THEN 'k:p|' || ParcelID || '|' || strftime(SaleDate, '%Y-%m-%d') || '|' || {_duck_price('SalePrice')} END AS k1,
+         CASE WHEN PropertyAddress IS NOT NULL AND SaleDate IS NOT NULL AND {_duck_price('SalePrice')} IS NOT NULL
+              THEN 'k:a|' || {_duck_key('PropertyAddress')} || '|' || strftime(SaleDate, '%Y-%m-%d') || '|' || {_duck_price('SalePrice')} END AS k2,
+         CASE WHEN LegalReference IS NOT NULL AND ParcelID IS NOT NULL
+              THEN 'k:d|' || LegalReference || '|' || ParcelID END AS k3
+  FROM n),
+e1 AS (SELECT 'r:' || UniqueID AS src, k1 AS dst FROM k WHERE k1 IS NOT NULL
+       UNION SELECT 'r:' || UniqueID, k2 FROM k WHERE k2 IS NOT NULL
+       UNION SELECT 'r:' || UniqueID, k3 FROM k WHERE k3 IS NOT NULL),
+e AS (SELECT src, dst FROM e1 UNION SELECT dst, src FROM e1),
+walk(node, comp) AS (
+  SELECT DISTINCT 'r:' || UniqueID, 'r:' || UniqueID FROM n
+  UNION SELECT e.dst, w.comp FROM walk w JOIN e ON e.src = w.node),
+lab AS (SELECT node, min(comp) AS comp FROM walk GROUP BY node),
+rec AS (SELECT substr(node, 3) AS UniqueID, comp FROM lab WHERE node LIKE 'r:%')
+SELECT r.UniqueID, g.sale_id, g.records FROM rec r JOIN (
+  SELECT comp, min(UniqueID) AS sale_id, count(*) AS records FROM rec GROUP BY comp) g
+ON r.comp = g.comp
+"""

@@ -63,3 +63,25 @@ def test_merge_batches_in_any_order_give_the_same_table(spark, tmp_path):
                         [str(tmp_path / f"y{i}") for i in range(4)])
     assert sorted(one.collect()) == sorted(two.collect())
     assert sorted(r["v"] for r in one.collect()) == [5, 6, 7]
+
+
+def test_duplicate_sale_matcher_links_through_any_rule(spark):
+    from pyspark.sql import functions as F
+
+    from panelwash.plans.entities import duplicate_sale_matcher
+    from panelwash.sources.schemas import SALES_STAGING_COLUMNS
+
+    # Made-up sales: 1 and 2 differ only in id and address spelling; 3 lacks the
+    # address and price but shares 2's deed and parcel; 4 is another sale.
+    rows = [
+        ("1", "P1", "12 OAK ST, ELM", "March 5, 2015", "100", "D1"),
+        ("2", "P1", "12  oak st, ELM", "March 5, 2015", "$100", "D2"),
+        ("3", "P1", None, "March 5, 2015", None, "D2"),
+        ("4", "P1", "12 OAK ST, ELM", "June 1, 2016", "100", "D4"),
+    ]
+    short = ["UniqueID", "ParcelID", "PropertyAddress", "SaleDate", "SalePrice", "LegalReference"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in short))
+    df = df.select(*[F.col(c) if c in short else F.lit(None).cast("string").alias(c)
+                     for c in SALES_STAGING_COLUMNS])
+    got = {r["UniqueID"]: (r["sale_id"], r["records"]) for r in duplicate_sale_matcher(df).collect()}
+    assert got == {"1": ("1", 3), "2": ("1", 3), "3": ("1", 3), "4": ("4", 1)}
