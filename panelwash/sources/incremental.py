@@ -58,7 +58,7 @@ class FileLedgerLoad:
                      files.orderBy("file_name").limit(self.files_per_batch).collect()]
             if not names:
                 break
-            batch = uuid.uuid4().hex
+            batch = f"b{uuid.uuid4().hex}"
             checked = self.check(lines.where(F.col("file_name").isin(names)))
             (checked.write.mode("errorifexists").partitionBy("status")
              .parquet(f"{self.location}/data/batch={batch}"))

@@ -153,8 +153,13 @@ class LineRecordStream:
         todo = todo.select("file_name", F.coalesce(
             F.col("next_line") if frontier is not None else F.lit(None).cast("bigint"),
             F.lit(1).cast("bigint")).alias("__from"))
+        # Read with a declared schema so that folder names stay text (a file
+        # named with digits only must not become a number).
+        stored_lines = spark.read.schema(
+            "line_no bigint, line string, attempt string, file_name string"
+        ).parquet(f"{self.location}/lines")
         arrived = (
-            self._read(spark, "lines").drop("attempt")
+            stored_lines.drop("attempt")
             .join(todo, "file_name")
             .where(F.col("line_no") >= F.col("__from"))
             .dropDuplicates(["file_name", "line_no"])
