@@ -42,6 +42,7 @@ def test_components_match_union_find(spark):
 
 
 def test_upsert_keeps_latest_and_stored_on_ties(spark):
+    # Made-up versioned rows: an older update, an equal one, and a new key.
     cols = "k string, v bigint, at timestamp_ntz"
     t1, t2 = datetime(2021, 1, 1), datetime(2021, 1, 2)
     stored = spark.createDataFrame([("a", 1, t2), ("b", 1, t1)], cols)

@@ -10,6 +10,7 @@ from panelwash.operators import rewrite as RW
 from panelwash.sources import csv_files as C
 from panelwash.sources.tables import create_table, insert_select, snapshot_table
 
+# Made-up rows: two parcels, a NULL day, an unparseable day and a NULL flag.
 ROWS = [("1", "P1", "2015-03-05", "Y"), ("2", "P1", None, "N"), ("3", "P2", "bad", None)]
 COLS = "id string, parcel string, day string, flag string"
 
