@@ -13,7 +13,12 @@ from panelwash.operators.numbering import expand_copies, running_total
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], order_col: str,
                          name: str = "row_num") -> DataFrame:
-    """Number each group's rows 1, 2, ... by ``order_col`` ascending (binary order)."""
+    """Number each group's rows 1, 2, ... by ``order_col`` ascending (binary order).
+
+    A window per group: each group is ordered in one task, so use it where
+    groups are known to be small; ``find_duplicates`` numbers arbitrarily large
+    groups with a distributed running count instead.
+    """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
     return df.withColumn(name, F.row_number().over(w).cast("bigint"))
 
