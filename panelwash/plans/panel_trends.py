@@ -74,35 +74,42 @@ def monthly_continent_summary(cases: DataFrame) -> DataFrame:
     )
 
 
-def _peak_with_first_day(cases: DataFrame, measure: str, peak: str, peak_date: str) -> DataFrame:
-    """Per location: the maximum of ``measure`` and the earliest date it is reached."""
-    top = F.max(measure).over(Window.partitionBy("location"))
-    return (
-        cases.withColumn("__top", top)
-        .groupBy("location")
-        .agg(F.max(measure).alias(peak),
-             F.min(F.when(F.col(measure) == F.col("__top"), F.col("date"))).alias(peak_date))
-    )
+def _highest_first(measure: str, integer: bool = False):
+    """A struct whose minimum is the row with the largest ``measure`` and, among
+    equal values, the earliest date (NULL measures give NULL and are skipped).
+    Integer values are negated in decimal arithmetic, so none can overflow."""
+    value = F.col(measure)
+    negated = -value.cast("decimal(38,0)") if integer else -value
+    return F.when(value.isNotNull(), F.struct(negated.alias("neg"), F.col("date").alias("day")))
 
 
 def peak_new_cases_day(cases: DataFrame) -> DataFrame:
-    """Per location, the largest daily new case count and the first day it occurred."""
-    return _peak_with_first_day(cases, "new_cases", "max_new_cases", "peak_date")
+    """Per location, the largest daily new case count and the first day it occurred.
+
+    One aggregation with map-side pre-aggregation: the minimum of (negated
+    count, date) is the peak and its earliest day.
+    """
+    best = F.min(_highest_first("new_cases", integer=True)).alias("__best")
+    return cases.groupBy("location").agg(best).select(
+        "location",
+        (-F.col("__best.neg")).cast("bigint").alias("max_new_cases"),
+        F.col("__best.day").alias("peak_date"),
+    )
 
 
 def hospital_load_peaks(cases: DataFrame) -> DataFrame:
     """Per location with hospital data: peak occupancy per million, its first day, peak ICU."""
-    top = F.max("hosp_patients_per_million").over(Window.partitionBy("location"))
     return (
-        cases.withColumn("__top", top)
-        .groupBy("location")
-        .agg(
-            F.max("hosp_patients_per_million").alias("peak_hosp_per_million"),
-            F.min(F.when(F.col("hosp_patients_per_million") == F.col("__top"), F.col("date")))
-            .alias("peak_date"),
-            F.max("icu_patients_per_million").alias("peak_icu_per_million"),
+        cases.groupBy("location")
+        .agg(F.min(_highest_first("hosp_patients_per_million")).alias("__best"),
+             F.max("icu_patients_per_million").alias("peak_icu_per_million"))
+        .where(F.col("__best").isNotNull())
+        .select(
+            "location",
+            (F.lit(0.0) - F.col("__best.neg")).alias("peak_hosp_per_million"),
+            F.col("__best.day").alias("peak_date"),
+            "peak_icu_per_million",
         )
-        .where(F.col("peak_hosp_per_million").isNotNull())
     )
 
 
