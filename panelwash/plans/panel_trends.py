@@ -139,12 +139,11 @@ def reproduction_spells(cases: DataFrame, threshold: float = 1.0) -> DataFrame:
         .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
              F.count(F.lit(1)).alias("days"))
     )
-    best = Window.partitionBy("location").orderBy(F.col("days").desc(), F.col("start_date").asc())
-    return (
-        spells.withColumn("__rank", F.row_number().over(best))
-        .where(F.col("__rank") == 1)
-        .select("location", "start_date", "end_date", "days")
-    )
+    # The longest spell, earliest on ties, is the minimum of (-days, start).
+    best = F.min(F.struct((-F.col("days")).alias("neg"), "start_date", "end_date")).alias("__best")
+    return spells.groupBy("location").agg(best).select(
+        "location", F.col("__best.start_date").alias("start_date"),
+        F.col("__best.end_date").alias("end_date"), (-F.col("__best.neg")).alias("days"))
 
 
 def case_death_lag_correlation(cases: DataFrame, lag_days: int = 14) -> DataFrame:
