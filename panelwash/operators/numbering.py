@@ -19,6 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXPAND_CHUNK = 100_000
+DEFAULT_RANGES = 200
+
+
+def shuffle_partitions(spark) -> int:
+    """The session's shuffle partition count, or a default when it is not a number
+    (some platforms set it to ``auto``)."""
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return DEFAULT_RANGES
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number",
@@ -31,7 +41,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_number"
     the local number needs no second shuffle.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = (
         df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         .withColumn("__range", F.spark_partition_id())
@@ -55,7 +65,7 @@ def running_total(df: DataFrame, order: Sequence[Column], weight: str,
     """Add ``name`` = the sum of ``weight`` over all rows up to this one in ``order``
     (a total order), computed per range and offset by the ranges before it."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
     upto = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__local", F.sum(weight).over(upto))
@@ -85,7 +95,7 @@ def expand_copies(df: DataFrame, first: str, last: str, name: str,
         df.where(span > chunk)
         .withColumn("__chunk_from", F.explode(F.sequence(F.col(first), F.col(last), F.lit(chunk))))
         .withColumn("__chunk_to", F.least(F.col("__chunk_from") + (chunk - 1), F.col(last)))
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(df.sparkSession))
     )
     large = (chunks.withColumn(name, F.explode(F.sequence("__chunk_from", "__chunk_to")))
              .drop("__chunk_from", "__chunk_to"))
