@@ -42,6 +42,16 @@ def jobs() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
+def summary(name: str, runner: Callable) -> str:
+    """First docstring line of the runner, or of the transform it runs."""
+    module = importlib.import_module(runner.__module__)
+    for candidate in (runner, getattr(module, name, None)):
+        doc = (getattr(candidate, "__doc__", None) or "").strip()
+        if doc:
+            return doc.splitlines()[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="panelwash")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -55,8 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     if args.command == "list":
         for name, runner in available.items():
-            summary = (runner.__doc__ or "").strip().splitlines()
-            print(name if not summary else f"{name}: {summary[0]}")
+            text = summary(name, runner)
+            print(f"{name}: {text}" if text else name)
         return 0
     if args.name not in available:
         print(f"unknown job {args.name!r}; see 'python -m panelwash list'", file=sys.stderr)

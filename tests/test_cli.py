@@ -9,7 +9,7 @@ from conftest import source_dir
 
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert "clean_sales" in listed and "ranked_infection_rate" in listed
     assert len(jobs()) >= 80
 
