@@ -187,10 +187,12 @@ def totals_by_continent(cases: DataFrame, measure: str, name: str) -> DataFrame:
 
 
 def cases_by_continent(cases: DataFrame) -> DataFrame:
+    """Sum of daily new cases per continent, highest first."""
     return totals_by_continent(cases, "new_cases", "total_cases")
 
 
 def deaths_by_continent(cases: DataFrame) -> DataFrame:
+    """Sum of daily new deaths per continent, highest first."""
     return totals_by_continent(cases, "new_deaths", "total_deaths")
 
 
