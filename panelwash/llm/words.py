@@ -104,3 +104,16 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for j in range(size):
         runs = runs * np.uint64(BASE) + words[j:j + len(runs)]
     return np.unique(mixed(runs))
+
+
+@cache
+def letters() -> np.ndarray:
+    """Which code points are letters of any script."""
+    return np.fromiter((chr(c).isalpha() for c in range(CODE_POINTS)), bool, CODE_POINTS)
+
+
+@cache
+def lower_case() -> np.ndarray:
+    """The lower-case code point of each code point that has a single one."""
+    folded = (chr(c).lower() for c in range(CODE_POINTS))
+    return np.fromiter((ord(t) if len(t) == 1 else c for c, t in enumerate(folded)), np.uint32, CODE_POINTS)
