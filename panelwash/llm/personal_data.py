@@ -204,6 +204,11 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
     return [[(KINDS[k], a, b) for a, b, k in reconciled(own)] for own in proposals]
 
 
+def added_spans(text: str, found: list[tuple[str, int, int]], rules: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The tagged spans that pass the check of their kind and touch no span of the rules."""
+    return [s for s in found if is_valid(s[0], text[s[1]:s[2]]) and not any(s[1] < b and a < s[2] for _, a, b in rules)]
+
+
 def _find(batches: Iterator[pa.RecordBatch], tagger: Tagger) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
@@ -213,8 +218,7 @@ def _find(batches: Iterator[pa.RecordBatch], tagger: Tagger) -> Iterator[pa.Reco
         added: list[list] = [[] for _ in texts]
         for i, found in zip(near, tagged_spans([texts[i] for i in near], tagger)):
             rules[i] = rule_spans(texts[i])
-            added[i] = [s for s in found if is_valid(s[0], texts[i][s[1]:s[2]])
-                        and not any(s[1] < b and a < s[2] for _, a, b in rules[i])]
+            added[i] = added_spans(texts[i], found, rules[i])
         columns = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in own] for own in spans], kind)
                    for spans in (rules, added)]
         yield pa.RecordBatch.from_arrays([*batch.columns, *columns],
@@ -230,6 +234,28 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return (found if keep_text else found.drop("text")).withColumnRenamed("id", id_col)
 
 
+def _redact(batches: Iterator[pa.RecordBatch], tagger: Tagger, text_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        place = batch.schema.get_field_index(text_col)
+        texts = batch.column(place).to_pylist()
+        near = [i for i, text in enumerate(texts) if text and SIGN.search(text)]
+        for i, added in zip(near, tagged_spans([texts[i] for i in near], tagger)):
+            text, end, parts = texts[i], 0, []
+            rules = rule_spans(text)
+            for kind, a, b in sorted([*rules, *added_spans(text, added, rules)], key=lambda s: (s[1], -s[2])):
+                if b > end:
+                    # Where spans overlap, the first name stands for both.
+                    parts += [text[end:a], f"[{kind}]"] if a >= end else []
+                    end = b
+            texts[i] = "".join([*parts, text[end:]])
+        yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+
+def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The same table with every span in the texts replaced by its kind in brackets."""
+    return docs.mapInArrow(partial(_redact, tagger=trained_tagger(), text_col=text_col), docs.schema)
+
+
 def _of_kind(spans, kind: str):
     return F.filter(spans, lambda span: span["kind"] == kind)
 
