@@ -15,8 +15,8 @@ shingles reaches a threshold. The steps:
 4. Candidate pairs are confirmed on their full shingle sets.
 5. Connected components of the confirmed links are the duplicate groups. A
    star misses a link between two members that both differ from the hub, so
-   buckets that still hold several components try other hubs, until a round
-   confirms no new link.
+   buckets that still hold several components try other hubs, until two rounds
+   in a row confirm no new link.
 
 Defined results: a NULL or empty text has no shingles and links with nothing;
 a text with fewer words than a shingle is one shingle; rows that repeat an id
@@ -42,7 +42,11 @@ from panelwash.sources.tables import fresh_location, read_table, write_table
 BANDS = 32
 ROWS = 5
 BINS = BANDS * ROWS
-LATER_HUBS = 6
+LATER_HUBS = 2
+# The search for more links ends after so many rounds in a row without one.
+IDLE_ROUNDS = 2
+# Texts whose pairs are confirmed together.
+GROUP_TEXTS = 2000
 DEVIATIONS = 5
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -132,46 +136,62 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["src", "dst"]).filter(pa.array(keep))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = np.concatenate([batch.column("src").to_numpy(), batch.column("dst").to_numpy()])
-        texts = batch.column("src_text").to_pylist() + batch.column("dst_text").to_pylist()
-        _, first, place = np.unique(ids, return_index=True, return_inverse=True)
-        sets = list(document_shingles([texts[i] for i in first], size))
-        keep = []
-        for i in range(batch.num_rows):
-            a, b = sets[place[i]], sets[place[i + batch.num_rows]]
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+def _confirm(pairs: pa.Table, bodies: pa.Table, size: int, percent: int) -> pa.Table:
+    """The pairs of one cell whose full shingle sets are similar enough."""
+    place = {number: i for i, number in enumerate(bodies["id"].to_pylist())}
+    sets = list(document_shingles(bodies["text"].to_pylist(), size))
+    keep = []
+    for src, dst in zip(pairs["src"].to_pylist(), pairs["dst"].to_pylist()):
+        a, b = sets[place[src]], sets[place[dst]]
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
+    return pairs.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The candidate ``pairs`` that hold on the full texts.
+
+    Both sides of a pair fall into one of ``n`` groups of about ``GROUP_TEXTS`` texts;
+    the pairs between two groups form a cell, and a text travels once to each cell
+    that needs it, however many pairs it is in there."""
+    ends = pairs.select(F.col("src").alias("id")).union(pairs.select(F.col("dst").alias("id"))).distinct()
+    groups = F.lit(1 + ends.count() // GROUP_TEXTS)
+    cells = pairs.select("src", "dst", F.pmod(F.xxhash64("src"), groups).alias("row"), F.pmod(F.xxhash64("dst"), groups).alias("column"))
+    needed = cells.select("row", "column", F.col("src").alias("id")).union(
+        cells.select("row", "column", F.col("dst").alias("id"))).distinct().toDF("of_row", "of_column", "id")
+    bodies = texts.join(ends, "id", "left_semi").dropDuplicates(["id"])
+
+    def confirm(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _confirm(left, right, size, percent)
+
+    return cells.groupBy("row", "column").cogroup(needed.join(bodies, "id").groupBy("of_row", "of_column")).applyInArrow(
+        confirm, "src bigint, dst bigint")
 
 
 def _star_pairs(members: DataFrame, round_number: int) -> DataFrame:
-    """Candidate pairs (src, dst) between each bucket's hubs and its other members.
-
-    ``members`` has a representative ``id``, its component ``label``, its set size
-    and its ``bands``. The first round takes one hub per bucket, the smallest id.
-    Later rounds only see buckets that still hold several components and take
-    ``LATER_HUBS`` hubs: the smallest after flipping bits at random per bucket and
-    round. Half of them are drawn among the components of the bucket, not among
-    its members, so that a text beside a large group is soon compared with all of
-    it. Either way it is one aggregation of plain numbers.
+    """Candidate pairs (src, dst) between each bucket's hub and its other members.
+
+    ``members`` has a representative ``id``, its component ``label`` (an id of that
+    component), its set size and its ``bands``. The first round takes the smallest id
+    of a bucket as its hub. Later rounds only see buckets that still hold several
+    components and take ``LATER_HUBS`` labels: the smallest after flipping bits at
+    random per bucket and round. Each component gets its turn, so a text beside a
+    large group is soon compared with all of it, and a round never makes more
+    pairs than a few per member of a bucket.
     """
     rows = members.select("id", "label", F.explode("bands").alias("bucket"))
     flips = [F.lit(0).cast("bigint")] if not round_number else [
         F.xxhash64("bucket", F.lit(round_number), F.lit(i)) for i in range(LATER_HUBS)]
-    choices = [F.col("label" if i % 2 else "id") for i in range(len(flips))]
     hubs = (
         rows.groupBy("bucket")
         .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-             *[F.min(choice.bitwiseXOR(flip)).alias(f"hub_{i}")
-               for i, (choice, flip) in enumerate(zip(choices, flips))])
+             *[F.min(F.col("label").bitwiseXOR(flip)).alias(f"hub_{i}") for i, flip in enumerate(flips)])
         .where(F.col("low") != F.col("high"))
         .select("bucket", F.explode(F.array_distinct(F.array(*[
             F.col(f"hub_{i}").bitwiseXOR(flip) for i, flip in enumerate(flips)]))).alias("hub"))
     )
     pairs = (
-        rows.join(hubs, "bucket").where(F.col("id") != F.col("hub"))
+        rows.join(hubs, (rows["bucket"] == hubs["bucket"]) & (rows["label"] != hubs["hub"]))
         .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct()
     )
     src, dst = (
@@ -200,10 +220,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = signed.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi").select(
         "id", "n_shingles", "bands", "signature")
 
-    confirm = partial(_confirm, size=shingle_words, percent=percent)
     labels = links = tried = None
-    round_number = 0
-    while True:
+    round_number = idle = 0
+    while idle < IDLE_ROUNDS:
         members = distinct.withColumn("label", F.col("id"))
         if labels is not None:
             members = distinct.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
@@ -216,18 +235,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if tried is not None:
             pairs = pairs.join(tried, ["src", "dst"], "left_anti")
         pairs = write_table(pairs, fresh_location(spark, "candidate_pairs"))
-        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-        bodies = texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-        confirmed = (
-            pairs.join(bodies.select(F.col("id").alias("src"), F.col("text").alias("src_text")), "src")
-            .join(bodies.select(F.col("id").alias("dst"), F.col("text").alias("dst_text")), "dst")
-            .mapInArrow(confirm, "src bigint, dst bigint")
-        )
+        confirmed = _confirmed(pairs, texts, shingle_words, percent)
         confirmed = write_table(confirmed, fresh_location(spark, "confirmed_links"))
         tried = pairs if tried is None else tried.union(pairs)
         round_number += 1
         if confirmed.isEmpty():
-            break
+            idle += 1
+            continue
+        idle = 0
         links = confirmed if links is None else links.union(confirmed)
         labels = connected_components(links).withColumnRenamed("node", "id")
 
