@@ -16,7 +16,7 @@ MONTH_NAMES = (
 # Whole text: full month name (any case), one space, one or two day digits,
 # a comma, one space and a four-digit year.
 MONTH_NAME_DATE_PATTERN = (
-    "^(?i)(" + "|".join(MONTH_NAMES) + ") [0-9]{1,2}, [0-9]{4}$"
+    "^(?i)(" + "|".join(MONTH_NAMES) + ") [0-9]{1,2}, [0-9]{4}\\z"
 )
 
 MICROS_PER_DAY = 86_400_000_000

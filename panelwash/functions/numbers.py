@@ -49,7 +49,7 @@ def _strip_money(c: ColumnOrName) -> Column:
 def digits_to_bigint(c: ColumnOrName) -> Column:
     """Text of one or more ASCII digits as a bigint; NULL for anything else or an overflow."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def money_to_bigint(c: ColumnOrName) -> Column:
@@ -60,11 +60,11 @@ def money_to_bigint(c: ColumnOrName) -> Column:
 def digits_to_int(c: ColumnOrName) -> Column:
     """Text of ASCII digits only as an int; NULL otherwise (no trimming, no sign)."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def unsigned_decimal_to_double(c: ColumnOrName) -> Column:
     """Digits with at most one ``.`` (``0.17``, ``5``, ``.5``) as a double; NULL otherwise."""
     text = _col(c)
-    ok = text.rlike(r"^[0-9]*\.?[0-9]*$") & text.rlike(r"[0-9]")
+    ok = text.rlike(r"^[0-9]*\.?[0-9]*\z") & text.rlike(r"[0-9]")
     return F.when(ok, text.try_cast("double"))

@@ -5,7 +5,8 @@ record-to-value edge), so a value shared by many records costs one edge per
 record instead of one per pair.
 
 The algorithm keeps a parent label per node (initially the node itself) and
-alternates two steps until no edge joins two different labels:
+alternates two steps until no edge joins two different labels. Every round
+merges at least two labels, so it always ends:
 
 * hook: every label that shares an edge with a smaller label is pointed at
   the smallest such label (the larger label always points at the smaller,
@@ -24,10 +25,6 @@ from pyspark.sql import functions as F
 
 from panelwash.sources.tables import fresh_location, write_table
 
-# Rounds after which a run that has not converged stops with an error; the
-# number of rounds grows with the logarithm of component diameters in practice.
-MAX_ROUNDS = 200
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably: ``checkpoint()`` into the context's checkpoint
@@ -54,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
     labels = _cut(nodes.distinct().withColumn("label", F.col("node")))
 
-    for _ in range(MAX_ROUNDS):
+    while True:
         ends = (
             edges.join(labels.withColumnRenamed("node", "src").withColumnRenamed("label", "ls"), "src")
             .join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "ld"), "dst")
@@ -73,14 +70,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         labels = _cut(labels)
         labels = _shortcut(labels)
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     return labels.withColumnRenamed("label", "component")
 
 
 def _shortcut(labels: DataFrame) -> DataFrame:
     """Point every node at its root by repeatedly taking the label's label."""
-    for _ in range(MAX_ROUNDS):
+    while True:
         parents = labels.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = labels.join(parents, "label", "left").select(
             "node", "label", F.coalesce("grand", "label").alias("grand"))
@@ -88,4 +83,3 @@ def _shortcut(labels: DataFrame) -> DataFrame:
         if jumped.where(F.col("grand") != F.col("label")).isEmpty():
             return jumped.select("node", "label")
         labels = jumped.select("node", F.col("grand").alias("label"))
-    raise RuntimeError(f"label shortcutting did not converge in {MAX_ROUNDS} rounds")

@@ -1,9 +1,10 @@
 """Short-term forecast of daily new cases per location.
 
-For each location a straight line is fitted by least squares to its daily new
-cases over the last ``window`` calendar days of its current reports, and
-extended ``horizon`` days past its last reported day (negative values are
-clipped to zero). The fit needs only five sums per location, so it is one
+For each location a straight line is fitted by weighted least squares to the
+daily new cases of its whole current history and extended ``horizon`` days past
+its last reported day (negative values are clipped to zero). The weight of a
+day halves with every ``half_life`` days of age, so recent days count most. The
+fit needs only five weighted sums per location, so it is one
 aggregation -- pre-aggregated in every map task -- with no per-location Python
 and no location held in one place.
 """
@@ -17,39 +18,42 @@ from panelwash.functions import calendar_day
 from panelwash.plans.panel import current_cases
 
 HORIZON_DAYS = 14
-WINDOW_DAYS = 28
+HALF_LIFE_DAYS = 7.0
 
 
-def trend_fit(cases: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
+def trend_fit(cases: DataFrame, half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Per location: last reported day, days used, intercept and slope of new cases
     against day offset (0 on the last day, negative before)."""
     day = calendar_day("date")
     last = cases.groupBy("location").agg(F.max(day).alias("last_day"))
-    recent = (
+    history = (
         cases.where(F.col("new_cases").isNotNull())
         .select("location", day.alias("__day"), F.col("new_cases").cast("double").alias("y"))
         .join(last, "location")
-        .where(F.col("__day") > F.col("last_day") - window)
         .withColumn("t", (F.col("__day") - F.col("last_day")).cast("double"))
+        .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life))
     )
-    sums = recent.groupBy("location", "last_day").agg(
-        F.count(F.lit(1)).alias("days_used"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
+    sums = history.groupBy("location", "last_day").agg(
+        F.count(F.lit(1)).alias("days_used"), F.sum("w").alias("sw"),
+        F.sum(F.col("w") * F.col("t")).alias("st"), F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
+        F.sum(F.col("w") * F.col("t") * F.col("y")).alias("sty"),
     )
-    n = F.col("days_used").cast("double")
+    n = F.col("sw")
     slope = F.coalesce(F.try_divide(n * F.col("sty") - F.col("st") * F.col("sy"),
                                     n * F.col("stt") - F.col("st") * F.col("st")), F.lit(0.0))
     return (
         sums.withColumn("slope", slope)
-        .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / n)
+        .withColumn("intercept", F.coalesce(
+            F.try_divide(F.col("sy") - F.col("slope") * F.col("st"), n), F.lit(0.0)))
         .select("location", "last_day", "days_used", "intercept", "slope")
     )
 
 
 def new_case_forecast(cases: DataFrame, horizon: int = HORIZON_DAYS,
-                      window: int = WINDOW_DAYS) -> DataFrame:
+                      half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast daily new cases for the ``horizon`` days after each location's last day."""
-    fit = trend_fit(cases, window)
+    fit = trend_fit(cases, half_life)
     ahead = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(
         "location",
@@ -63,7 +67,7 @@ def new_case_forecast(cases: DataFrame, horizon: int = HORIZON_DAYS,
 
 
 def forecast_error(cases: DataFrame, horizon: int = HORIZON_DAYS,
-                   window: int = WINDOW_DAYS) -> DataFrame:
+                   half_life: float = HALF_LIFE_DAYS) -> DataFrame:
     """Held-out check: fit on each location's history without its last ``horizon`` days
     and compare with those days. Returns the mean absolute error of the forecast and
     of the last-week mean used as a flat baseline, over all held-out days."""
@@ -73,7 +77,7 @@ def forecast_error(cases: DataFrame, horizon: int = HORIZON_DAYS,
     train = marked.where(F.col("__day") <= F.col("__end") - horizon).drop("__day", "__end")
     test = marked.where(F.col("__day") > F.col("__end") - horizon) \
         .where(F.col("new_cases").isNotNull())
-    predicted = new_case_forecast(train, horizon, window)
+    predicted = new_case_forecast(train, horizon, half_life)
     baseline = (
         marked.where((F.col("__day") <= F.col("__end") - horizon)
                      & (F.col("__day") > F.col("__end") - horizon - 7))

@@ -1,10 +1,9 @@
 """Publishing the exploration results as named views and as a durable snapshot.
 
-The views are session views over lazy plans: every read re-runs the plan over
-the feed files, so new rows in those files show up on the next read.
-Republishing replaces the views (the file listing is taken at publication).
-The coverage snapshot, by contrast, is computed once and written to a new
-shared location, so later readers do not recompute it.
+The views are catalog views in SQL over the stored report files: other sessions
+can read them, every read looks at the files that are there, and publishing
+again replaces them. The coverage snapshot, by contrast, is computed once and
+kept as a table, so later readers do not recompute it.
 """
 
 from __future__ import annotations
@@ -16,33 +15,84 @@ from pyspark.sql import functions as F
 
 from panelwash.plans import panel as P
 from panelwash.sources.schemas import COVERAGE_SNAPSHOT_SCHEMA
-from panelwash.sources.tables import publish_view, read_table, snapshot_table
+from panelwash.sources.tables import read_table, snapshot_table, table_path
 
 COVERAGE_SNAPSHOT = "percentage_vaccinated_population"
 
 # The seven published views, in publication order.
 EXPLORATION_VIEWS = tuple(P.VIEW_NAMES.values())
 
-
-def publish_exploration_views(case_reports: DataFrame, dose_reports: DataFrame,
+# Definitions over {cases} and {doses}, the current reports. {in_continents} and
+# {in_totals} are lists of lower-case names.
+VIEW_DEFINITIONS = {
+    "fatality_rate_series": """
+        SELECT location, date, total_cases, new_cases, total_deaths, population,
+               {death_percent} AS death_percent
+        FROM {cases} WHERE lower(location) LIKE lower({pattern}) ORDER BY location, date""",
+    "infection_rate_series": """
+        SELECT location, date, population, total_cases, {infected_percent} AS infected_percentage
+        FROM {cases} WHERE lower(location) = lower({location}) ORDER BY location, date""",
+    "peak_infection_rate": """
+        SELECT location, population, max(total_cases) AS highest_infection_count,
+               max(try_divide(CAST(total_cases AS DOUBLE), CAST(population AS DOUBLE))) * 100
+                   AS infected_population_percentage
+        FROM {cases} GROUP BY location, population ORDER BY infected_population_percentage DESC NULLS LAST""",
+    "peak_deaths_by_location": """
+        SELECT location, max(total_deaths) AS total_death_count
+        FROM {cases} WHERE lower(location) NOT IN ({in_totals})
+        GROUP BY location ORDER BY total_death_count DESC NULLS LAST""",
+    "cases_by_continent": """
+        SELECT continent, sum(new_cases) AS total_cases
+        FROM {cases} WHERE continent IS NOT NULL GROUP BY continent ORDER BY total_cases DESC NULLS LAST""",
+    "global_fatality_rate": """
+        SELECT sum(new_cases) AS total_cases, sum(new_deaths) AS total_deaths,
+               try_divide(CAST(sum(new_deaths) AS DOUBLE), CAST(sum(new_cases) AS DOUBLE)) * 100 AS death_percentage
+        FROM {cases} WHERE continent IS NOT NULL""",
+    "full_coverage": """
+        SELECT continent, location, fully AS count_of_fully_vaccinated, population,
+               {vaccinated_percent} AS vaccinated_percentage
+        FROM (SELECT c.continent, c.location, c.population, max(d.people_fully_vaccinated) AS fully
+              FROM {cases} c JOIN {doses} d ON c.location = d.location AND c.date = d.date
+              WHERE c.continent IS NOT NULL AND lower(c.location) NOT IN ({in_continents})
+              GROUP BY c.continent, c.location, c.population)
+        ORDER BY vaccinated_percentage DESC NULLS LAST""",
+}
+
+
+def _current_sql(path: str) -> str:
+    """The latest report of each location and day among the files at ``path``."""
+    quoted = path.replace("`", "``")
+    return f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY location, date ORDER BY reported_at DESC)
+                AS recency FROM parquet.`{quoted}`) WHERE recency = 1)"""
+
+
+def _percent_sql(part: str, whole: str, places: int = 2) -> str:
+    """``part / whole`` in percent, rounded half away from zero to ``places`` in whole numbers."""
+    a, b = (f"CAST({c} AS DECIMAL(38,0))" for c in (part, whole))
+    return (f"CASE WHEN {whole} != 0 THEN sign({part}) * sign({whole})"
+            f" * ((abs({a}) * {200 * 10**places} + abs({b})) div (abs({b}) * 2)) / {10**places}D END")
+
+
+def _text_sql(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def publish_exploration_views(spark: SparkSession, case_path: str, dose_path: str,
                               pattern: str = "%norvassa%", location: str = "norvassa") -> DataFrame:
-    """Build the current panels, publish the seven views and return each view's row count."""
-    cases = publish_view(P.current_reports(case_reports), "current_case_panel")
-    doses = publish_view(P.current_reports(dose_reports), "current_dose_panel")
-    joined = P.joined_panel(cases, doses)
-    names = P.VIEW_NAMES
-    definitions = {
-        names["fatality_rate_series"]: P.fatality_rate_series(cases, pattern),
-        names["infection_rate_series"]: P.infection_rate_series(cases, location),
-        names["peak_infection_rate"]: P.peak_infection_rate(cases),
-        names["peak_deaths_by_location"]: P.peak_deaths_by_location(cases),
-        names["cases_by_continent"]: P.cases_by_continent(cases),
-        names["global_fatality_rate"]: P.global_fatality_rate(cases),
-        names["full_coverage"]: P.full_coverage(joined),
+    """Publish the seven views over the report files and return each view's row count."""
+    parts = {
+        "cases": _current_sql(case_path), "doses": _current_sql(dose_path),
+        "pattern": _text_sql(pattern), "location": _text_sql(location),
+        "in_continents": ", ".join(_text_sql(name.lower()) for name in P.CONTINENT_NAMES),
+        "in_totals": ", ".join(_text_sql(name.lower()) for name in P.TOTAL_ROW_NAMES),
+        "death_percent": _percent_sql("total_deaths", "total_cases"),
+        "infected_percent": _percent_sql("total_cases", "population", 4),
+        "vaccinated_percent": _percent_sql("fully", "population"),
     }
-    spark = case_reports.sparkSession
-    for name in EXPLORATION_VIEWS:
-        publish_view(definitions[name], name)
+    for query, name in P.VIEW_NAMES.items():
+        # A session view of the same name would hide the published one.
+        spark.catalog.dropTempView(name)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {VIEW_DEFINITIONS[query].format(**parts)}")
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("view_name"), "row_count")
@@ -64,8 +114,7 @@ def full_coverage_snapshot(case_reports: DataFrame, dose_reports: DataFrame,
 
 
 def run_publish_exploration_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish_exploration_views(read_table(spark, source_dir, "case_reports"),
-                                     read_table(spark, source_dir, "dose_reports"))
+    return publish_exploration_views(spark, table_path(source_dir, "case_reports"), table_path(source_dir, "dose_reports"))
 
 
 def run_full_coverage_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

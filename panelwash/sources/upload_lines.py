@@ -30,16 +30,16 @@ from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, DOSE_EXPORT_SCHEMA, SA
 
 BLOCK_LINES = 4096
 
-# One CSV field after the start of the record or a comma: a quoted field
+# One CSV field after a comma (the record gets one in front): a quoted field
 # (doubled quotes inside) or an unquoted run without commas. Possessive
 # quantifiers keep the matcher from recursing on long fields.
-FIELD_PATTERN = r'(?s)(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD_PATTERN = r'(?s),("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Typed text forms: an optional sign and digits; a plain decimal number; a day
 # with an optional midnight time.
-BIGINT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+BIGINT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
 
 NULL_FIELD = "\\N"
 
@@ -141,7 +141,7 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES,
 
 def split_fields(record: Column) -> Column:
     """The record's fields as an array of raw tokens (quotes still on)."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(token: Column) -> Column:

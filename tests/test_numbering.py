@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from panelwash.operators.duplicates import find_duplicates
-from panelwash.operators.numbering import expand_copies, number_rows
+from panelwash.operators.numbering import expand_copies, number_rows, running_total
 
 
 def test_number_rows_follows_a_total_order(spark):
@@ -42,3 +42,13 @@ def test_find_duplicates_numbers_copies_consecutively(spark):
     assert numbers == list(range(2, 5003))
     assert {r["id"] for r in got if r["row_num"] > 5000} == {"11", "9"}
     assert sum(1 for r in got if r["id"] == "10") == 4999
+
+
+def test_numbers_are_exact_beyond_the_range_sample(spark):
+    """A table larger than the sample that sets the range bounds, with an extra column."""
+    n = 1_000_000
+    df = spark.range(n, numPartitions=16).select(
+        F.xxhash64("id").alias("key"), F.lit(1).alias("one"), F.concat(F.lit("extra "), "id").alias("extra"))
+    for numbered in (number_rows(df, [F.col("key")], "place"), running_total(df, [F.col("key")], "one", "place")):
+        found = numbered.agg(F.min("place"), F.max("place"), F.count_distinct("place")).first()
+        assert tuple(found) == (1, n, n)

@@ -4,39 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import source_dir
+from conftest import canonical, source_dir
 from panelwash.plans import panel as P
 from panelwash.plans import views as V
-from panelwash.sources.tables import read_table
-
-
-def test_views_are_published_and_replaced(spark, tmp_path):
-    cases = read_table(spark, source_dir("sf0.001"), "case_reports")
-    doses = read_table(spark, source_dir("sf0.001"), "dose_reports")
-    counts = {r["view_name"]: r["row_count"] for r in V.publish_exploration_views(cases, doses).collect()}
-    assert set(counts) == set(V.EXPLORATION_VIEWS) and counts["global_cases"] == 1
-    again = {r["view_name"]: r["row_count"] for r in V.publish_exploration_views(cases, doses).collect()}
-    assert again == counts
-    for name in V.EXPLORATION_VIEWS:
-        assert spark.table(name).count() == counts[name]
-
-
-def test_views_reflect_new_reports_on_read(spark, tmp_path):
+from panelwash.sources.tables import read_table, table_path
+
+
+def test_published_views_equal_the_analyses(spark):
+    paths = [table_path(source_dir("sf0.001"), name) for name in ("case_reports", "dose_reports")]
+    cases, doses = (P.current_reports(spark.read.parquet(path)) for path in paths)
+    direct = {
+        "fatality_rate_series": P.fatality_rate_series(cases, "%norvassa%"),
+        "infection_rate_series": P.infection_rate_series(cases, "norvassa"),
+        "peak_infection_rate": P.peak_infection_rate(cases),
+        "peak_deaths_by_location": P.peak_deaths_by_location(cases),
+        "cases_by_continent": P.cases_by_continent(cases),
+        "global_fatality_rate": P.global_fatality_rate(cases),
+        "full_coverage": P.full_coverage(P.joined_panel(cases, doses)),
+    }
+    for _ in range(2):
+        counts = {r["view_name"]: r["row_count"] for r in V.publish_exploration_views(spark, *paths).collect()}
+        assert set(counts) == set(V.EXPLORATION_VIEWS)
+    for query, want in direct.items():
+        view = spark.newSession().table(P.VIEW_NAMES[query])
+        assert view.columns == want.columns
+        assert canonical(view.collect()) == canonical(want.collect()), query
+        assert counts[P.VIEW_NAMES[query]] == want.count()
+
+
+def test_views_show_reports_that_arrive_later(spark, tmp_path):
     feed = str(tmp_path / "feed")
     cases = read_table(spark, source_dir("sf0.001"), "case_reports")
     cases.write.parquet(feed)
-    doses = read_table(spark, source_dir("sf0.001"), "dose_reports")
-    V.publish_exploration_views(spark.read.parquet(feed), doses)
-    before = spark.table("continents_death_count").collect()
+    V.publish_exploration_views(spark, feed, table_path(source_dir("sf0.001"), "dose_reports"))
+    before = sum(r["total_cases"] for r in spark.table("continents_death_count").collect())
     # A made-up later report for an existing location-day adds one case.
-    row = cases.where(F.col("continent").isNotNull()).orderBy("location", "date").limit(1)
+    row = P.current_reports(cases).where(F.col("continent").isNotNull()).orderBy("location", "date").limit(1)
     newer = row.withColumn("new_cases", F.coalesce("new_cases", F.lit(0)) + 1) \
         .withColumn("reported_at", F.col("reported_at") + F.expr("INTERVAL 1 DAY"))
-    spark.read.parquet(feed).unionByName(newer).write.parquet(feed + "_v2")
-    V.publish_exploration_views(spark.read.parquet(feed + "_v2"), doses)
-    after = {r["continent"]: r["total_cases"] for r in spark.table("continents_death_count").collect()}
-    changed = {r["continent"]: r["total_cases"] for r in before}
-    assert sum(after.values()) == sum(changed.values()) + 1
+    newer.select(cases.columns).write.mode("append").parquet(feed)
+    assert sum(r["total_cases"] for r in spark.table("continents_death_count").collect()) == before + 1
 
 
 def test_snapshot_equals_full_coverage_and_replaces_itself(spark):
