@@ -168,18 +168,19 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         confirm, "src bigint, dst bigint")
 
 
-def _star_pairs(members: DataFrame, round_number: int) -> DataFrame:
+def _star_pairs(members: DataFrame, buckets: DataFrame, round_number: int) -> DataFrame:
     """Candidate pairs (src, dst) between each bucket's hub and its other members.
 
     ``members`` has a representative ``id``, its component ``label`` (an id of that
-    component), its set size and its ``bands``. The first round takes the smallest id
+    component), its set size and its signature; ``buckets`` lists the (``id``,
+    ``bucket``) of all buckets with several members. The first round takes the smallest id
     of a bucket as its hub. Later rounds only see buckets that still hold several
     components and take ``LATER_HUBS`` labels: the smallest after flipping bits at
     random per bucket and round. Each component gets its turn, so a text beside a
     large group is soon compared with all of it, and a round never makes more
     pairs than a few per member of a bucket.
     """
-    rows = members.select("id", "label", F.explode("bands").alias("bucket"))
+    rows = buckets.join(members.select("id", "label"), "id")
     flips = [F.lit(0).cast("bigint")] if not round_number else [
         F.xxhash64("bucket", F.lit(round_number), F.lit(i)) for i in range(LATER_HUBS)]
     hubs = (
@@ -218,7 +219,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     sets = write_table(sets, fresh_location(spark, "shingle_sets"))
     distinct = signed.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi").select(
-        "id", "n_shingles", "bands", "signature")
+        "id", "n_shingles", "bands", "signature").dropDuplicates(["id"])
+    buckets = distinct.select("id", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    buckets = write_table(buckets.join(shared, "bucket", "left_semi"), fresh_location(spark, "shared_buckets"))
+    # Documents that share no bucket take no further part.
+    distinct = distinct.drop("bands").join(buckets.select("id").distinct(), "id", "left_semi")
+    distinct = write_table(distinct, fresh_location(spark, "bucket_members"))
 
     labels = links = tried = None
     round_number = idle = 0
@@ -227,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if labels is not None:
             members = distinct.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
         pairs = (
-            _star_pairs(members, round_number)
+            _star_pairs(members, buckets, round_number)
             .where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
             .select("src", "dst", "n1", "n2", "s1", "s2")
             .mapInArrow(partial(_alike, percent=percent), "src bigint, dst bigint")
