@@ -34,7 +34,7 @@ from panelwash.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Chunks of text whose ids a task keeps for reuse.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 1_000_000
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 4_000_000
 
