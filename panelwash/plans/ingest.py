@@ -79,14 +79,20 @@ def new_sales_records(lines: DataFrame) -> DataFrame:
 def upsert_clean_sales(staging: DataFrame, lines: DataFrame) -> DataFrame:
     """Merge newly arrived sales into the deduplicated clean table by UniqueID.
 
-    The new records are cleaned on their own (address donors only among them);
-    per UniqueID the new version replaces the started one, and new ids are
-    inserted. Merging the same arrivals twice gives the same table.
+    Merging the same arrivals twice gives the same table.
+    """
+    return merge_new_sales(S.clean_sales_deduplicated(staging), new_sales_records(lines))
+
+
+def merge_new_sales(started: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Replace and add rows of the clean table ``started`` by the latest ``arrived`` records.
+
+    The new records are cleaned on their own (address donors only among them) and
+    written once, since the merge reads them twice.
     """
-    started = S.clean_sales_deduplicated(staging)
-    arrived = new_sales_records(lines)
     latest = latest_per_key(arrived, ["UniqueID"], "__version")
-    cleaned_new = S.clean_sales(latest.drop("__version"))
+    cleaned_new = write_table(S.clean_sales(latest.drop("__version")),
+                              fresh_location(arrived.sparkSession, "new_clean_sales"))
     replaced = started.join(cleaned_new.select("UniqueID"), "UniqueID", "left_anti")
     return replaced.unionByName(cleaned_new)
 

@@ -5,14 +5,15 @@ batch touched, the job finds the contiguous prefix of lines that has arrived
 (line 1 up to the first missing line) and assembles the records in it with
 the same two-level scan as the batch loader. A record is final once its
 terminating line break (outside quotes) has arrived; the last record of a
-prefix is held back until then. New final records are handed to the sink --
-case records are checked against the typed layout and written once,
-partitioned into loaded rows and quarantine; sales records are cleaned and
-merged into a versioned clean table -- and then the batch is committed:
+prefix is held back until then, or until ``finish`` says that the input is
+complete. New final records are handed to the sink -- case records are checked
+against the typed layout and written once, partitioned into loaded rows and
+quarantine; sales records are written as staged text -- and then the batch is
+committed:
 
     lines/attempt=<id>/file_name=<f>/...            arrived lines (repeats collapse on read)
-    data/batch=<batch>-<id>/status=.../...          checked case records of one micro-batch
-    clean/...                                       versions of the merged sales table
+    data/batch=<batch>-<id>/...                     the records of one micro-batch
+    started/...                                     the clean sales table before any arrival
     commits/batch=<batch>-<id>/...                  per file, the line after its last handled
                                                     record; written last
 
@@ -32,21 +33,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from panelwash.operators.latest import latest_per_key
-from panelwash.operators.merge import upsert_latest
 from panelwash.plans import sales as S
+from panelwash.plans.ingest import merge_new_sales
 from panelwash.sources import upload_lines as U
 from panelwash.sources.schemas import (
     CASE_EXPORT_SCHEMA,
-    CLEAN_SALES_COLUMNS,
     SALES_STAGING_COLUMNS,
     UPLOAD_LINES_SCHEMA,
 )
 from panelwash.sources.tables import fresh_location, read_table
 from panelwash.sources.versioned import VersionedTable
 
-VERSION_TYPE = "struct<file_name:string,line_no:bigint>"
-
 
 def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,14 +55,15 @@ def line_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def complete_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
+def complete_records(lines: DataFrame, starts: DataFrame, at_end: bool = False) -> DataFrame:
     """Records of each file's arrived lines that are final.
 
     ``lines`` holds the distinct arrived lines of some files from each file's
     ``__from`` line on (given per file in ``starts``), where ``__from`` is a
     record boundary (1 at the start of a file).
     The usable part runs from ``__from`` to the line before the first missing
-    one; its last record counts only once its terminating line has arrived.
+    one; its last record counts only once its terminating line has arrived, or
+    ``at_end`` of the input if no earlier line of the file is missing.
     Returns ``file_name``, ``line_no`` (record start), ``record``, ``is_header``
     (only when reading from the start of the file) and ``next_line`` (the line
     after the record).
@@ -74,7 +72,8 @@ def complete_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
     sentinels = starts.select("file_name", (F.col("__from") - 1).alias("line_no"))
     nexts = present.select("file_name", (F.col("line_no") - 1).alias("line_no"))
     gaps = (present.unionByName(sentinels).join(nexts, ["file_name", "line_no"], "left_anti")
-            .groupBy("file_name").agg(F.min("line_no").alias("__prefix_end")))
+            .groupBy("file_name").agg(F.min("line_no").alias("__prefix_end"),
+                                      (F.count(F.lit(1)) == 1).alias("__whole")))
     prefix = (lines.join(gaps, "file_name")
               .where(F.col("line_no") <= F.col("__prefix_end")).drop("__prefix_end"))
 
@@ -84,13 +83,15 @@ def complete_records(lines: DataFrame, starts: DataFrame) -> DataFrame:
         F.max_by(F.col("line").endswith("\n"), F.col("line_no")).alias("__terminated"),
         F.max("line_no").alias("__end"),
         F.min("__from").alias("__from"),
+        F.max("__whole").alias("__whole"),
     )
     records = U.assemble_records(prefix.drop("__from"), with_end=True)
     last = records.groupBy("file_name").agg(F.max("line_no").alias("__last_start"))
     return (
         records.join(closing, "file_name").join(last, "file_name")
         .where((F.col("line_no") < F.col("__last_start"))
-               | (F.col("__even") & F.col("__terminated")))
+               | (F.col("__even") & F.col("__terminated"))
+               | (F.lit(at_end) & F.col("__whole")))
         .select("file_name", "line_no", "record",
                 (F.col("is_header") & (F.col("__from") == 1)).alias("is_header"),
                 (F.col("last_line") + 1).alias("next_line"))
@@ -130,7 +131,7 @@ class LineRecordStream:
         return committed is not None and not committed.where(
             F.col("batch").startswith(f"{batch_id:020d}-")).isEmpty()
 
-    def handle(self, records: DataFrame, tag: str, batch_id: int) -> None:
+    def handle(self, records: DataFrame, tag: str) -> None:
         raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +148,21 @@ class LineRecordStream:
         arrivals = U.files_of_kind(batch, self.kind)
         (arrivals.write.partitionBy("file_name")
          .parquet(f"{self.location}/lines/attempt={uuid.uuid4().hex}"))
-        touched = arrivals.select("file_name").distinct()
+        self._advance(arrivals.select("file_name").distinct(), f"{batch_id:020d}")
+
+    def finish(self, spark: SparkSession) -> None:
+        """Handle the records still held back, once no more lines will come.
+
+        The last record of a file may lack its line break or closing quote. Files
+        with missing lines keep waiting. Finishing again changes nothing.
+        """
+        stored = self._read(spark, "lines")
+        if stored is not None:
+            self._advance(stored.select(F.col("file_name").cast("string")).distinct(), "finish", at_end=True)
+
+    def _advance(self, touched: DataFrame, batch: str, at_end: bool = False) -> None:
+        """Handle and commit the newly final records of the ``touched`` files."""
+        spark = touched.sparkSession
         frontier = self.frontier(spark)
         todo = touched if frontier is None else touched.join(frontier, "file_name", "left")
         todo = todo.select("file_name", F.coalesce(
@@ -165,9 +180,9 @@ class LineRecordStream:
             .dropDuplicates(["file_name", "line_no"])
             .persist()
         )
-        records = complete_records(arrived, todo).persist()
-        tag = f"{batch_id:020d}-{uuid.uuid4().hex}"
-        self.handle(records, tag, batch_id)
+        records = complete_records(arrived, todo, at_end).persist()
+        tag = f"{batch}-{uuid.uuid4().hex}"
+        self.handle(records, tag)
         advanced = records.groupBy("file_name").agg(F.max("next_line").alias("next_line"))
         marker = spark.createDataFrame([(None, None)], "file_name string, next_line bigint")
         (advanced.unionByName(marker).coalesce(1).write
@@ -180,7 +195,7 @@ class LineRecordStream:
 class CaseFileStream(LineRecordStream):
     """Typed case rows and quarantine of the records that complete in each batch."""
 
-    def handle(self, records: DataFrame, tag: str, batch_id: int) -> None:
+    def handle(self, records: DataFrame, tag: str) -> None:
         checked = U.check_typed(records, CASE_EXPORT_SCHEMA)
         checked.write.partitionBy("status").parquet(f"{self.location}/data/batch={tag}")
 
@@ -206,39 +221,37 @@ class CaseFileStream(LineRecordStream):
 
 @dataclass(frozen=True)
 class SalesUpsertStream(LineRecordStream):
-    """Cleans the sales records that complete in each batch and merges them into a
-    versioned clean table by UniqueID; the latest (file, line) of a UniqueID wins
-    and a record never replaces a later one. Address donors are the batch's own
-    new records. Started from a cleaned staging table (``start``)."""
+    """Merges arriving sales records into a clean table by UniqueID.
+
+    A micro-batch only appends its records as staged text. Reading the table picks
+    the latest (file, line) of each UniqueID and cleans these records together, so
+    the result doesn't depend on how the lines were split into batches, and no
+    batch rewrites the table. Started from a cleaned staging table (``start``)."""
     kind: str = "sales"
 
     @property
-    def clean(self) -> VersionedTable:
-        return VersionedTable(f"{self.location}/clean")
+    def started(self) -> VersionedTable:
+        return VersionedTable(f"{self.location}/started")
 
     def start(self, started: DataFrame) -> None:
-        """Commit the starting clean table once (version -1)."""
-        self.clean.commit(started.withColumn("__version", F.lit(None).cast(VERSION_TYPE)), -1)
-
-    def handle(self, records: DataFrame, tag: str, batch_id: int) -> None:
-        spark = records.sparkSession
-        staged = (U.bind_text(records, null_words=True).where(~F.col("malformed"))
-                  .withColumn("__version", F.struct("file_name", "line_no")))
-        latest = latest_per_key(staged, ["UniqueID"], "__version")
-        cleaned = S.clean_sales(latest.select(*SALES_STAGING_COLUMNS))
-        versioned = cleaned.join(latest.select("UniqueID", "__version"), "UniqueID") \
-            .select(*CLEAN_SALES_COLUMNS, "__version")
-        stored = self.clean.current(spark)
-        merged = versioned if stored is None else upsert_latest(stored, versioned, ["UniqueID"],
-                                                                "__version")
-        self.clean.commit(merged, batch_id)
+        """Keep the starting clean table; a later call changes nothing."""
+        self.started.commit(started, 0)
+
+    def handle(self, records: DataFrame, tag: str) -> None:
+        staged = U.bind_text(records, null_words=True).where(~F.col("malformed"))
+        staged.drop("malformed").write.parquet(f"{self.location}/data/batch={tag}")
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The merged clean table (21 columns)."""
-        current = self.clean.current(spark)
-        if current is None:
-            raise ValueError(f"nothing has been merged into {self.location}")
-        return current.select(*CLEAN_SALES_COLUMNS)
+        started = self.started.current(spark)
+        if started is None:
+            raise ValueError(f"{self.location} has no starting table")
+        data, batches = self._read(spark, "data"), self._committed_batches(spark)
+        if data is None or batches is None:
+            return started
+        arrived = data.join(batches, "batch", "left_semi").select(
+            *SALES_STAGING_COLUMNS, F.struct("file_name", "line_no").alias("__version"))
+        return merge_new_sales(started, arrived)
 
 
 def case_file_stream(stream: DataFrame, sink: LineRecordStream, checkpoint: str,
@@ -255,6 +268,7 @@ def run_stream_case_file_ingest(spark: SparkSession, source_dir: str) -> DataFra
     sink = CaseFileStream(f"{base}/table")
     stream = line_stream(spark, source_dir, glob="upload_lines.parquet")
     case_file_stream(stream, sink, f"{base}/checkpoint").awaitTermination()
+    sink.finish(spark)
     return sink.table(spark)
 
 
@@ -264,4 +278,5 @@ def run_stream_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     sink.start(S.clean_sales_deduplicated(read_table(spark, source_dir, "sales_staging")))
     stream = line_stream(spark, source_dir, glob="upload_lines.parquet")
     case_file_stream(stream, sink, f"{base}/checkpoint").awaitTermination()
+    sink.finish(spark)
     return sink.table(spark)

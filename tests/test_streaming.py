@@ -102,7 +102,7 @@ def test_case_file_stream_emits_each_record_once(spark, tmp_path):
     assert sink.quarantine(spark).count() == want.bad.count()
 
 
-def test_sales_stream_merge_matches_batch_merge(spark, tmp_path):
+def test_sales_stream_merge_matches_batch_merge_however_lines_are_split(spark, tmp_path):
     from panelwash.plans import ingest as I
     from panelwash.plans import sales as S
     from panelwash.streaming import ingest_stream as IS
@@ -110,16 +110,45 @@ def test_sales_stream_merge_matches_batch_merge(spark, tmp_path):
     folder = source_dir("sf0.01")
     staging = read_table(spark, folder, "sales_staging")
     lines = read_table(spark, folder, "upload_lines")
-    feed = tmp_path / "feed"
-    _arrive(lines, feed, "all")
-    sink = IS.SalesUpsertStream(str(tmp_path / "table"))
-    sink.start(S.clean_sales_deduplicated(staging))
-    checkpoint = str(tmp_path / "checkpoint")
-    IS.case_file_stream(IS.line_stream(spark, str(feed)), sink, checkpoint).awaitTermination()
-    IS.case_file_stream(IS.line_stream(spark, str(feed)), sink, checkpoint).awaitTermination()
-    got = sorted(tuple(r) for r in sink.table(spark).collect())
     want = sorted(tuple(r) for r in I.upsert_clean_sales(staging, lines).collect())
-    assert got == want
+    for name, weights in {"one": [1.0], "four": [0.4, 0.3, 0.2, 0.1]}.items():
+        feed = tmp_path / name
+        sink = IS.SalesUpsertStream(str(tmp_path / f"table-{name}"))
+        sink.start(S.clean_sales_deduplicated(staging))
+        for i, part in enumerate(lines.randomSplit(weights, seed=4)):
+            _arrive(part, feed, f"part{i}")
+            IS.case_file_stream(IS.line_stream(spark, str(feed)), sink,
+                                str(tmp_path / f"checkpoint-{name}")).awaitTermination()
+        sink.finish(spark)
+        assert sorted(tuple(r) for r in sink.table(spark).collect()) == want, name
+
+
+def test_finishing_handles_the_last_record_of_each_file_once(spark, tmp_path):
+    from panelwash.sources import upload_lines as U
+    from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, UPLOAD_LINES_SCHEMA
+    from panelwash.streaming import ingest_stream as IS
+
+    # Made-up files: no final line break, a quote that never closes, a missing line.
+    header = ",".join(CASE_EXPORT_SCHEMA.names) + "\n"
+    row = "X,Asia,Xland,2021-01-0{}" + "," * 22
+    lines = [(f"cases_{kind}.csv", 1, header) for kind in "abc"] + [
+        ("cases_a.csv", 2, row.format(1) + "\n"), ("cases_a.csv", 3, row.format(2)),
+        ("cases_b.csv", 2, row.format(1) + "\n"), ("cases_b.csv", 3, '"' + row.format(2) + "\n"),
+        ("cases_b.csv", 4, row.format(3) + "\n"),
+        ("cases_c.csv", 2, row.format(1)), ("cases_c.csv", 4, row.format(3) + "\n")]
+    lines = spark.createDataFrame(lines, UPLOAD_LINES_SCHEMA)
+    _arrive(lines, tmp_path / "feed", "all")
+    sink = IS.CaseFileStream(str(tmp_path / "table"))
+    IS.case_file_stream(IS.line_stream(spark, str(tmp_path / "feed")), sink,
+                        str(tmp_path / "checkpoint")).awaitTermination()
+    assert sink.table(spark).count() == 2
+    sink.finish(spark)
+    sink.finish(spark)
+    whole = lines.where("file_name != 'cases_c.csv'")
+    want = U.store_checked(U.check_case_lines(whole), str(tmp_path / "batch"), CASE_EXPORT_SCHEMA)
+    places = lambda df: sorted((r["file_name"], r["line_no"]) for r in df.collect())
+    assert places(sink.table(spark)) == places(want.good) == [("cases_a.csv", 2), ("cases_a.csv", 3), ("cases_b.csv", 2)]
+    assert places(sink.quarantine(spark)) == places(want.bad) == [("cases_b.csv", 3)]
 
 
 def test_case_file_stream_with_lines_arriving_backwards(spark, tmp_path):
