@@ -285,12 +285,14 @@ def first_vaccination_date(doses: DataFrame) -> DataFrame:
     )
 
 
-def days_to_half_coverage(joined: DataFrame, first_doses: DataFrame) -> DataFrame:
-    """First day on which at least half the population was fully vaccinated, and the
-    whole days since the location's first dose."""
+def days_to_half_coverage(joined: DataFrame, first_doses: DataFrame,
+                          excluded: Sequence[str] = CONTINENT_NAMES) -> DataFrame:
+    """Per country, the first day on which at least half the population was fully
+    vaccinated, and the whole days since its first dose."""
     half = (
-        joined.where((F.col("people_fully_vaccinated") * 2 >= F.col("population"))
-                     & (F.col("population") > 0))
+        joined.where(F.col("continent").isNotNull() & not_in_ignore_case("location", excluded))
+        .where((F.col("people_fully_vaccinated") * 2 >= F.col("population"))
+               & (F.col("population") > 0))
         .groupBy("location")
         .agg(F.min(F.struct("date", "population")).alias("first_half"))
         .select("location", F.col("first_half.date").alias("half_coverage_date"),
@@ -571,6 +573,7 @@ WITH half AS (
   SELECT location, arg_min(date, date) AS half_coverage_date, arg_min(population, date) AS population
   FROM ({JOINED_SQL})
   WHERE people_fully_vaccinated * 2 >= population AND population > 0
+    AND continent IS NOT NULL AND lower(location) NOT IN ({_duck_in_list(CONTINENT_NAMES)})
   GROUP BY location)
 SELECT h.location, h.half_coverage_date, h.population,
        datediff('day', f.first_dose_date, h.half_coverage_date)::INTEGER AS days_since_first_dose
