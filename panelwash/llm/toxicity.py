@@ -1,8 +1,9 @@
 """Toxicity of texts from a chain of linear classifiers.
 
 The categories are predicted one after the other. Each is a logistic model
-over the presence of telling words, and every later model also sees the
-probabilities that the earlier ones gave. While learning, those come from
+over the presence of telling words and word beginnings (a beginning stands for
+all endings of a word, also those never seen in a labelled text), and every later
+model also sees the probabilities that the earlier ones gave. While learning, those come from
 models fitted on other folds, so a later model sees them as wrong as they will
 be on new texts.
 
@@ -30,9 +31,11 @@ from pyspark.sql import types as T
 from panelwash.llm.words import WordBlock, letters, text_blocks
 from panelwash.sources.tables import read_table
 
-# Learning uses about this many labelled texts and this many words.
+# Learning uses about this many labelled texts and this many words or beginnings.
 SAMPLE_TEXTS = 12_000
 TELLING_WORDS = 512
+# Lengths of the word beginnings, in characters.
+BEGINNINGS = (4, 5)
 FOLDS = 5
 # Strength of the pull of every weight to zero.
 SHRINKAGE = 0.1
@@ -49,12 +52,18 @@ class ToxicityChain:
     weights: list[np.ndarray]
 
 
-def _text_words(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
-    """The distinct word hashes of each text."""
+def _block_words(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per block of texts the hashes of all words and their beginnings, and where each text's begin."""
     for first, last in text_blocks(texts):
         block = WordBlock(texts[first:last], letters())
-        hashes = block.hashes()
-        for a, b in zip(block.bounds[:-1], block.bounds[1:]):
+        hashes = np.stack([block.hashes(size) for size in (None, *BEGINNINGS)], axis=1)
+        yield hashes.ravel(), block.bounds * hashes.shape[1]
+
+
+def _text_words(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+    """The distinct hashes of the words and word beginnings of each text."""
+    for hashes, bounds in _block_words(texts):
+        for a, b in zip(bounds[:-1], bounds[1:]):
             yield np.unique(hashes[a:b])
 
 
@@ -150,13 +159,11 @@ def _places(texts: Sequence[str | None], words: np.ndarray) -> Iterator[np.ndarr
     """Which of ``words`` each text has, as distinct places in that array."""
     maybe = np.zeros(1 << 16, bool)
     maybe[words >> np.uint64(48)] = True
-    for first, last in text_blocks(texts):
-        block = WordBlock(texts[first:last], letters())
-        hashes = block.hashes()
+    for hashes, starts in _block_words(texts):
         likely = np.flatnonzero(maybe[hashes >> np.uint64(48)])
         place = np.minimum(np.searchsorted(words, hashes[likely]), max(len(words) - 1, 0))
         hit = words[place] == hashes[likely] if len(words) else np.zeros(0, bool)
-        found, bounds = place[hit], np.searchsorted(likely[hit], block.bounds)
+        found, bounds = place[hit], np.searchsorted(likely[hit], starts)
         for a, b in zip(bounds[:-1], bounds[1:]):
             yield np.unique(found[a:b])
 

@@ -10,7 +10,7 @@ sums, so the cost per character is a few array passes. Blocks hold about
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -79,12 +79,17 @@ class WordBlock:
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.bounds = np.searchsorted(self.starts, self.offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word, the same for equal words once A-Z are lower-cased."""
+    @cached_property
+    def _sums(self) -> np.ndarray:
         size = len(self.chars)
-        sums = np.cumsum(_codes()[self.chars] * _power_table(BASE, size)[:size], dtype=np.uint64)
-        words = (sums[self.ends - 1] - sums[self.starts - 1])
-        return mixed(words * _power_table(BASE_INVERSE, size)[self.starts])
+        return np.cumsum(_codes()[self.chars] * _power_table(BASE, size)[:size], dtype=np.uint64)
+
+    def hashes(self, first: int | None = None) -> np.ndarray:
+        """A hash of each word, or of its ``first`` characters, the same for equal words
+        once A-Z are lower-cased."""
+        ends = self.ends if first is None else np.minimum(self.ends, self.starts + first)
+        words = self._sums[ends - 1] - self._sums[self.starts - 1]
+        return mixed(words * _power_table(BASE_INVERSE, len(self.chars))[self.starts])
 
 
 @cache

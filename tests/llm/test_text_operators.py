@@ -186,6 +186,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert sum(got[i] == (i % 4 == 0) for i in range(400, 600)) >= 195 and not got[1000]
 
 
+def test_toxicity_knows_words_by_their_beginning(spark):
+    rng = random.Random(6)
+    # Every toxic text has its own ending of the same invented slur.
+    texts = [(i, " ".join(words(rng, 40) + ([f"grubbo{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'xyz'[i // 100 % 3]}"]
+                                            if i % 3 == 0 else []))) for i in range(300)]
+    docs = documents(spark, texts)
+    labels = docs.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    chain = toxicity.learn_toxicity(docs, labels, ["toxic"])
+    got = {r["doc_id"]: r["p_toxic"] >= 0.5 for r in toxicity.score_toxicity(docs, chain).collect()}
+    assert sum(got[i] == (i % 3 == 0) for i in range(200, 300)) >= 98
+
+
 def test_visible_text_of_pages():
     pages = {
         "<p>One<p>Two <b>b</b>old<br>line &amp; more": "One\n\nTwo bold\nline & more",
