@@ -14,9 +14,10 @@ shingles reaches a threshold. The steps:
    candidate pairs instead of all pairs.
 4. Candidate pairs are confirmed on their full shingle sets.
 5. Connected components of the confirmed links are the duplicate groups. A
-   star misses a link between two members that both differ from the hub, so
-   buckets that still hold several components try other hubs, until two rounds
-   in a row confirm no new link.
+   star misses a link between two members that both differ from the hub, so in
+   buckets that still hold several components, every member outside the largest
+   one is compared with all members of the other components. After that, no two
+   groups are left with an untested pair in a common bucket.
 
 Defined results: a NULL or empty text has no shingles and links with nothing;
 a text with fewer words than a shingle is one shingle; rows that repeat an id
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +44,19 @@ from panelwash.sources.tables import fresh_location, read_table, write_table
 BANDS = 32
 ROWS = 5
 BINS = BANDS * ROWS
-LATER_HUBS = 2
-# The search for more links ends after so many rounds in a row without one.
-IDLE_ROUNDS = 2
-# Texts whose pairs are confirmed together.
+# Texts whose pairs are confirmed together, and about how many pairs.
 GROUP_TEXTS = 2000
+CELL_PAIRS = 20_000
+# Members of one bucket that are compared with each other in one task.
+BLOCK_MEMBERS = 2000
+# Signature pairs held at once.
+HELD_PAIRS = 100_000
 DEVIATIONS = 5
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
+# Columns of the members that hubs are compared with.
+MET = ("met_cell", "met_row", "met_column", "met_bucket", "met_id", "met_label", "met_shingles", "met_signature", "outside")
 SIGNATURE = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary"
 
 
@@ -119,23 +125,58 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             names=["id", "n_shingles", "set_a", "set_b", "bands", "signature"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose signatures agree too rarely for the wanted similarity.
+def _may_match(s1: np.ndarray, s2: np.ndarray, n1: np.ndarray, n2: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of signatures agree often enough for the wanted similarity.
 
     The share of agreeing values estimates the similarity; a pair goes when the
     estimate is more than ``DEVIATIONS`` standard deviations below the threshold,
     with the deviation of a set that has fewer shingles than bins widened to match.
     """
     wanted = percent / 100
+    spread = np.sqrt(wanted * (1 - wanted) / np.minimum(np.minimum(n1, n2), BINS))
+    return (s1 == s2).mean(axis=1) >= wanted - DEVIATIONS * spread
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose signatures agree too rarely for the wanted similarity."""
     for batch in batches:
-        sides = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS)
-                 for c in ("s1", "s2")]
-        sizes = np.minimum(batch.column("n1").to_numpy(), batch.column("n2").to_numpy())
-        spread = np.sqrt(wanted * (1 - wanted) / np.minimum(sizes, BINS))
-        keep = (sides[0] == sides[1]).mean(axis=1) >= wanted - DEVIATIONS * spread
+        keep = _may_match(_signatures(batch.column("s1")), _signatures(batch.column("s2")),
+                          batch.column("n1").to_numpy(), batch.column("n2").to_numpy(), percent)
         yield batch.select(["src", "dst"]).filter(pa.array(keep))
 
 
+def _across(hubs: pa.Table, members: pa.Table, percent: int) -> pa.Table:
+    """Pairs of a hub and a member of the same bucket but another component that may be similar enough."""
+    members = members.sort_by("met_bucket")
+    hub, hub_label, n1 = (hubs[c].to_numpy() for c in ("id", "label", "n_shingles"))
+    other, other_label, n2 = (members[c].to_numpy() for c in ("met_id", "met_label", "met_shingles"))
+    s1, s2 = _signatures(hubs["signature"]), _signatures(members["met_signature"])
+    is_hub = members["outside"].to_numpy()
+    # The members of a hub's bucket are one run of the sorted rows.
+    first, last = (np.searchsorted(members["met_bucket"].to_numpy(), hubs["bucket"].to_numpy(), side)
+                   for side in ("left", "right"))
+    counts = last - first
+    cuts = np.flatnonzero(np.diff(np.cumsum(counts) // HELD_PAIRS)) + 1
+    found = [np.zeros((2, 0), np.int64)]
+    for part in np.split(np.arange(len(hub)), cuts):
+        n = counts[part]
+        i = np.repeat(part, n)
+        j = np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)
+        # Two hubs meet twice, once from each side.
+        fit = (hub_label[i] != other_label[j]) & (~is_hub[j] | (hub[i] < other[j])) & (
+            np.minimum(n1[i], n2[j]) * 100 >= np.maximum(n1[i], n2[j]) * percent)
+        i, j = i[fit], j[fit]
+        fit = _may_match(s1[i], s2[j], n1[i], n2[j], percent)
+        ends = np.stack([hub[i[fit]], other[j[fit]]])
+        found.append(np.unique(np.sort(ends, axis=0), axis=1))
+    src, dst = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"src": src, "dst": dst})
+
+
 def _confirm(pairs: pa.Table, bodies: pa.Table, size: int, percent: int) -> pa.Table:
     """The pairs of one cell whose full shingle sets are similar enough."""
     place = {number: i for i, number in enumerate(bodies["id"].to_pylist())}
@@ -151,11 +192,12 @@ def _confirm(pairs: pa.Table, bodies: pa.Table, size: int, percent: int) -> pa.T
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate ``pairs`` that hold on the full texts.
 
-    Both sides of a pair fall into one of ``n`` groups of about ``GROUP_TEXTS`` texts;
-    the pairs between two groups form a cell, and a text travels once to each cell
-    that needs it, however many pairs it is in there."""
+    Both sides of a pair fall into one of ``n`` groups of at most about ``GROUP_TEXTS``
+    texts; the pairs between two groups form a cell of about ``CELL_PAIRS`` pairs or
+    fewer, and a text travels once to each cell that needs it, however many pairs it is
+    in there."""
     ends = pairs.select(F.col("src").alias("id")).union(pairs.select(F.col("dst").alias("id"))).distinct()
-    groups = F.lit(1 + ends.count() // GROUP_TEXTS)
+    groups = F.lit(1 + max(ends.count() // GROUP_TEXTS, isqrt(pairs.count() // CELL_PAIRS)))
     cells = pairs.select("src", "dst", F.pmod(F.xxhash64("src"), groups).alias("row"), F.pmod(F.xxhash64("dst"), groups).alias("column"))
     needed = cells.select("row", "column", F.col("src").alias("id")).union(
         cells.select("row", "column", F.col("dst").alias("id"))).distinct().toDF("of_row", "of_column", "id")
@@ -168,38 +210,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         confirm, "src bigint, dst bigint")
 
 
-def _star_pairs(members: DataFrame, buckets: DataFrame, round_number: int) -> DataFrame:
-    """Candidate pairs (src, dst) between each bucket's hub and its other members.
+def _star_pairs(members: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (src, dst) between the smallest id of each bucket and its other members.
 
-    ``members`` has a representative ``id``, its component ``label`` (an id of that
-    component), its set size and its signature; ``buckets`` lists the (``id``,
-    ``bucket``) of all buckets with several members. The first round takes the smallest id
-    of a bucket as its hub. Later rounds only see buckets that still hold several
-    components and take ``LATER_HUBS`` labels: the smallest after flipping bits at
-    random per bucket and round. Each component gets its turn, so a text beside a
-    large group is soon compared with all of it, and a round never makes more
-    pairs than a few per member of a bucket.
+    ``members`` has a representative ``id``, its set size and its signature;
+    ``buckets`` lists the (``id``, ``bucket``) of all buckets with several members.
     """
-    rows = buckets.join(members.select("id", "label"), "id")
-    flips = [F.lit(0).cast("bigint")] if not round_number else [
-        F.xxhash64("bucket", F.lit(round_number), F.lit(i)) for i in range(LATER_HUBS)]
-    hubs = (
-        rows.groupBy("bucket")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-             *[F.min(F.col("label").bitwiseXOR(flip)).alias(f"hub_{i}") for i, flip in enumerate(flips)])
-        .where(F.col("low") != F.col("high"))
-        .select("bucket", F.explode(F.array_distinct(F.array(*[
-            F.col(f"hub_{i}").bitwiseXOR(flip) for i, flip in enumerate(flips)]))).alias("hub"))
-    )
-    pairs = (
-        rows.join(hubs, (rows["bucket"] == hubs["bucket"]) & (rows["label"] != hubs["hub"]))
-        .select(F.least("id", "hub").alias("src"), F.greatest("id", "hub").alias("dst")).distinct()
-    )
+    hubs = buckets.groupBy("bucket").agg(F.min("id").alias("src"))
+    pairs = buckets.join(hubs, "bucket").where("id != src").select("src", F.col("id").alias("dst")).distinct()
     src, dst = (
-        members.select(F.col("id").alias(end), F.col("label").alias(f"l{i}"),
-                       F.col("n_shingles").alias(f"n{i}"), F.col("signature").alias(f"s{i}"))
+        members.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n{i}"), F.col("signature").alias(f"s{i}"))
         for i, end in ((1, "src"), (2, "dst")))
-    return pairs.join(src, "src").join(dst, "dst").where("l1 != l2")
+    return (
+        pairs.join(src, "src").join(dst, "dst")
+        .where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
+        .select("src", "dst", "n1", "n2", "s1", "s2")
+        .mapInArrow(partial(_alike, percent=percent), "src bigint, dst bigint")
+    )
+
+
+def _cross_pairs(members: DataFrame, buckets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs (src, dst) between different components in all buckets that hold several.
+
+    Every member outside a bucket's largest component is a hub and meets all members of
+    the other components, so no pair is left out. Signatures are compared in blocks: the
+    members of a large bucket are dealt over several blocks, and each pair of blocks is a
+    group of its own; small buckets share a group.
+    """
+    rows = buckets.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
+    mixed = (
+        rows.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+        .where("parts > 1")
+        .select("bucket", F.col("largest.label").alias("main"), F.expr(f"1 + n div {BLOCK_MEMBERS}").alias("blocks"))
+    )
+    rows = (
+        rows.join(mixed, "bucket").withColumn("outside", F.col("label") != F.col("main")).drop("main")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    )
+    rows = write_table(rows, fresh_location(buckets.sparkSession, "mixed_buckets"))
+    cell = F.pmod("bucket", F.lit(1 + rows.count() // BLOCK_MEMBERS))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    rows = rows.join(members.select("id", "n_shingles", "signature"), "id").withColumn("cell", cell)
+    hubs = rows.where("outside").select("cell", F.col("block").alias("row"), others.alias("column"),
+                                        "bucket", "id", "label", "n_shingles", "signature")
+    met = rows.select("cell", others.alias("row"), "block", "bucket", "id", "label", "n_shingles", "signature",
+                      "outside").toDF(*MET)
+
+    def across(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _across(left, right, percent)
+
+    return hubs.groupBy("cell", "row", "column").cogroup(met.groupBy(*MET[:3])).applyInArrow(
+        across, "src bigint, dst bigint").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -227,38 +289,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct = distinct.drop("bands").join(buckets.select("id").distinct(), "id", "left_semi")
     distinct = write_table(distinct, fresh_location(spark, "bucket_members"))
 
-    labels = links = tried = None
-    round_number = idle = 0
-    while idle < IDLE_ROUNDS:
-        members = distinct.withColumn("label", F.col("id"))
-        if labels is not None:
-            members = distinct.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        pairs = (
-            _star_pairs(members, buckets, round_number)
-            .where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
-            .select("src", "dst", "n1", "n2", "s1", "s2")
-            .mapInArrow(partial(_alike, percent=percent), "src bigint, dst bigint")
-        )
-        if tried is not None:
-            pairs = pairs.join(tried, ["src", "dst"], "left_anti")
+    def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = write_table(pairs, fresh_location(spark, "candidate_pairs"))
-        confirmed = _confirmed(pairs, texts, shingle_words, percent)
-        confirmed = write_table(confirmed, fresh_location(spark, "confirmed_links"))
-        tried = pairs if tried is None else tried.union(pairs)
-        round_number += 1
-        if confirmed.isEmpty():
-            idle += 1
-            continue
-        idle = 0
-        links = confirmed if links is None else links.union(confirmed)
-        labels = connected_components(links).withColumnRenamed("node", "id")
-
-    if labels is not None:
-        groups = sets.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
-    else:
-        groups = sets.withColumn("component", F.col("first_id"))
-    groups = groups.select("set_a", "set_b", "n_shingles",
-                           F.coalesce("component", "first_id").alias("component"))
+        return write_table(_confirmed(pairs, texts, shingle_words, percent), fresh_location(spark, "confirmed_links"))
+
+    links = confirmed(_star_pairs(distinct, buckets, percent))
+    labels = connected_components(links).withColumnRenamed("node", "id")
+    more = confirmed(_cross_pairs(distinct, buckets, labels, percent))
+    if not more.isEmpty():
+        labels = connected_components(links.union(more)).withColumnRenamed("node", "id")
+
+    groups = sets.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left").select("set_a", "set_b", "n_shingles",
+        F.coalesce("component", "first_id").alias("component"))
     return (
         signed.drop("bands", "signature").join(groups, ["set_a", "set_b", "n_shingles"], "left")
         .select(F.col("id").alias(id_col), "n_shingles",

@@ -54,6 +54,23 @@ def test_near_duplicate_groups_equal_brute_force(spark):
         i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_one_link_between_two_groups_joins_them(spark):
+    """Texts 50 and 150 are similar; any other pair across the two groups is not."""
+    rng = random.Random(5)
+
+    def changed(own, n):
+        places = set(rng.sample(range(267), n))
+        return [f"new{rng.random()}" if i in places else w for i, w in enumerate(own)]
+
+    left = [f"w{i}" for i in range(300)]
+    right = left[:267] + [f"v{i}" for i in range(33)]
+    texts = {50: left, 150: right}
+    texts |= {i: changed(left, 5) for i in range(10, 40)} | {i: changed(right, 5) for i in range(110, 140)}
+    got = near_duplicates.near_duplicate_groups(
+        documents(spark, [(i, " ".join(own)) for i, own in texts.items()]), shingle_words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict.fromkeys(texts, 10)
+
+
 def test_empty_tables(spark):
     empty = documents(spark, []).where("false")
     model = language_id.learn_languages(empty.withColumn("lang", F.col("id")))
