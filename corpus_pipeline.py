@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, source_dir)``, works on all documents that the
 stage before it kept, and returns a table with the same columns; the last one
 returns token ids. ``run`` writes each stage's result as Parquet and reads it
 back as the next one's input, so a lost executor repeats one stage at most.
+
+Every row counts as a document of its own, also one whose ``doc_id`` is NULL or
+occurs again.
 """
 
 from __future__ import annotations
@@ -13,31 +16,32 @@ from pyspark.sql import functions as F
 
 from panelwash.llm.bpe import default_vocabulary, encode_texts
 from panelwash.llm.decontamination import benchmark_hits, is_contaminated
-from panelwash.llm.language_id import UNDETERMINED, label_languages, learn_languages
+from panelwash.llm.language_id import UNDETERMINED, learn_languages, set_language
 from panelwash.llm.near_duplicates import near_duplicate_groups
 from panelwash.llm.personal_data import redact_personal_data
+from panelwash.operators.numbering import number_rows
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; the others get the language found."""
-    columns = docs.columns
-    found = label_languages(docs, learn_languages(docs)).select("doc_id", "language")
-    known = docs.join(found.where(F.col("language") != UNDETERMINED), "doc_id")
-    return known.withColumn("lang", F.col("language")).select(columns)
+    return set_language(docs, learn_languages(docs)).where(F.col("lang") != UNDETERMINED)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of near duplicates."""
+    rows = number_rows(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], "row_id")
+    groups = near_duplicate_groups(rows, "row_id")
+    kept = groups.where("row_id = component_id").select("row_id")
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
-    hits = benchmark_hits(docs, read_table(spark, source_dir, "benchmark"))
-    bad = hits.where(is_contaminated(F.col("n_words"), F.size("hit_words"))).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti")
+    rows = write_table(docs.withColumn("row_id", F.monotonically_increasing_id()), fresh_location(spark, "numbered_documents"))
+    hits = benchmark_hits(rows, read_table(spark, source_dir, "benchmark"), "row_id")
+    bad = hits.where(is_contaminated(F.col("n_words"), F.size("hit_words"))).select("row_id")
+    return rows.join(bad, "row_id", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -223,6 +223,24 @@ def label_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     return texts.mapInArrow(partial(_label, model=model, penalty=penalty), RESULT).withColumnRenamed("id", id_col)
 
 
+def _set_language(batches: Iterator[pa.RecordBatch], text_col: str, into: str, model: LanguageModel,
+                  penalty: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows), batch.column(text_col)], names=["id", "text"])
+            found = pa.Table.from_batches(_label(iter([texts]), model, penalty))["language"].combine_chunks()
+            yield pa.RecordBatch.from_arrays(
+                [found if name == into else batch.column(name) for name in batch.schema.names], names=batch.schema.names)
+
+
+def set_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", into: str = "lang",
+                 penalty: float = SWITCH_PENALTY) -> DataFrame:
+    """The rows of ``docs`` with the language of the text in column ``into``; no id is needed."""
+    columns = docs.columns if into in docs.columns else [*docs.columns, into]
+    docs = docs.withColumn(into, F.lit(None).cast("string")).select(columns)
+    return docs.mapInArrow(partial(_set_language, text_col=text_col, into=into, model=model, penalty=penalty), docs.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     """Documents that learning leaves out, a fixed quarter by a checksum of their id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
