@@ -35,10 +35,15 @@ BITS_AT_ONCE = 12
 def assign_shards(df: DataFrame, keys: Sequence[str], size: Column, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The ``keys`` of every row with its ``n_bytes``, its ``shard`` (the bits of the
     prefix as text, empty when one shard holds all) and the ``shard_bytes`` of that shard."""
+    return _sharded(df, keys, keys, size, shard_bytes).select("own.*", "n_bytes", "shard", "shard_bytes")
+
+
+def _sharded(df: DataFrame, columns: Sequence[str], keys: Sequence[str], size: Column, shard_bytes: int) -> DataFrame:
+    """Every row's ``columns`` as the struct ``own``, with its ``n_bytes``, ``shard`` and ``shard_bytes``."""
     spark = df.sparkSession
     key_bits = F.shiftrightunsigned(F.xxhash64(*keys), 64 - (PATH_BITS - ROW_BITS))
     row_bits = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - ROW_BITS)
-    rows = df.select(*keys, F.coalesce(size, F.lit(0)).cast("bigint").alias("n_bytes"),
+    rows = df.select(F.struct(*columns).alias("own"), F.coalesce(size, F.lit(0)).cast("bigint").alias("n_bytes"),
                      (F.shiftleft(key_bits, ROW_BITS).bitwiseOR(row_bits)).alias("path"))
     # Written once, so that every step sees the same paths.
     rows = write_table(rows, fresh_location(spark, "shard_paths"))
@@ -54,7 +59,7 @@ def assign_shards(df: DataFrame, keys: Sequence[str], size: Column, shard_bytes:
         rows, known = joined.where("depth IS NULL").drop("depth", "shard_bytes"), bits
     shard = F.when(F.col("depth") == 0, "").otherwise(
         F.expr(f"right(lpad(bin(shiftright(path, {PATH_BITS} - depth)), {PATH_BITS}, '0'), depth)"))
-    return done.select(*keys, "n_bytes", shard.alias("shard"), "shard_bytes")
+    return done.select("own", "n_bytes", shard.alias("shard"), "shard_bytes")
 
 
 def _cell(bits: int) -> Column:
@@ -76,9 +81,11 @@ def _directory(rows: DataFrame, known: int, bits: int, shard_bytes: int) -> Data
 
 def write_shards(df: DataFrame, keys: Sequence[str], size: Column, location: str,
                  shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Write the rows of ``df``, whose ``keys`` are unique, to one folder per shard."""
-    shards = assign_shards(df, keys, size, shard_bytes).select(*keys, "shard")
-    return write_table(df.join(shards, list(keys)).repartition("shard"), location, ["shard"])
+    """Write all rows of ``df`` to one folder per shard and return them with their ``shard``."""
+    rows = _sharded(df, df.columns, keys, size, shard_bytes).select("own.*", "shard")
+    write_table(rows.repartition("shard"), location, ["shard"])
+    # With the schema given, shards such as 01 and 1 are not read as numbers; the empty one is read as NULL.
+    return df.sparkSession.read.schema(rows.schema).parquet(location).fillna("", ["shard"])
 
 
 def run_document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

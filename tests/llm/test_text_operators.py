@@ -177,6 +177,16 @@ def test_shards_fit_the_limit(spark):
     assert all(s["size"] == s["told"] <= 5000 for s in shards)
 
 
+def test_written_shards_hold_every_row(spark, tmp_path):
+    rows = [(None if i % 5 == 0 else i // 2, "x" * 50) for i in range(200)]
+    df = spark.createDataFrame(rows, "k bigint, t string")
+    got = sharding.write_shards(df, ["k"], F.octet_length("t"), f"{tmp_path}/many", 1000).collect()
+    assert sorted(((r["k"], r["t"]) for r in got), key=str) == sorted(rows, key=str)
+    assert {r["shard"] for r in got} == {p.name.removeprefix("shard=") for p in (tmp_path / "many").glob("shard=*")}
+    one = sharding.write_shards(df, ["k"], F.octet_length("t"), f"{tmp_path}/one").collect()
+    assert len(one) == 200 and {r["shard"] for r in one} == {""}
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16))
