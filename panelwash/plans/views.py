@@ -77,11 +77,11 @@ def _text_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish_exploration_views(spark: SparkSession, case_path: str, dose_path: str,
-                              pattern: str = "%norvassa%", location: str = "norvassa") -> DataFrame:
-    """Publish the seven views over the report files and return each view's row count."""
+def publish_views(spark: SparkSession, cases: str, doses: str, pattern: str = "%norvassa%",
+                  location: str = "norvassa", database: str | None = None) -> list[str]:
+    """Publish the seven views over two SQL relations of current rows and return their names."""
     parts = {
-        "cases": _current_sql(case_path), "doses": _current_sql(dose_path),
+        "cases": cases, "doses": doses,
         "pattern": _text_sql(pattern), "location": _text_sql(location),
         "in_continents": ", ".join(_text_sql(name.lower()) for name in P.CONTINENT_NAMES),
         "in_totals": ", ".join(_text_sql(name.lower()) for name in P.TOTAL_ROW_NAMES),
@@ -89,10 +89,20 @@ def publish_exploration_views(spark: SparkSession, case_path: str, dose_path: st
         "infected_percent": _percent_sql("total_cases", "population", 4),
         "vaccinated_percent": _percent_sql("fully", "population"),
     }
+    names = []
     for query, name in P.VIEW_NAMES.items():
-        # A session view of the same name would hide the published one.
-        spark.catalog.dropTempView(name)
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {VIEW_DEFINITIONS[query].format(**parts)}")
+        if database is None:
+            # A session view of the same name would hide the published one.
+            spark.catalog.dropTempView(name)
+        names.append(name if database is None else f"`{database}`.{name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {names[-1]} AS {VIEW_DEFINITIONS[query].format(**parts)}")
+    return names
+
+
+def publish_exploration_views(spark: SparkSession, case_path: str, dose_path: str,
+                              pattern: str = "%norvassa%", location: str = "norvassa") -> DataFrame:
+    """Publish the seven views over the report files and return each view's row count."""
+    publish_views(spark, _current_sql(case_path), _current_sql(dose_path), pattern, location)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("view_name"), "row_count")
@@ -105,7 +115,7 @@ def full_coverage_snapshot(case_reports: DataFrame, dose_reports: DataFrame,
                            location: str | None = None) -> DataFrame:
     """Materialise full coverage once as table ``percentage_vaccinated_population``.
 
-    Any earlier registration is dropped first; the five columns are cast by
+    The copy that an earlier call made is replaced; the five columns are cast by
     position to the snapshot's declared types; text is stored unpadded.
     """
     coverage = P.full_coverage(P.joined_panel(P.current_reports(case_reports),

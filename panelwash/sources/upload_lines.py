@@ -217,7 +217,8 @@ def store_checked(checked: DataFrame, location: str, schema: T.StructType) -> Pa
     """Write checked records once to ``location`` partitioned by status; return the good
     rows and the quarantine read back from their partitions."""
     checked.write.mode("errorifexists").partitionBy("status").parquet(location)
-    return read_checked(checked.sparkSession.read.parquet(location), schema)
+    # Without any record there is no file to take the columns from.
+    return read_checked(checked.sparkSession.read.schema(checked.schema).parquet(location), schema)
 
 
 def read_checked(stored: DataFrame, schema: T.StructType) -> ParsedLoad:

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -41,7 +42,7 @@ from panelwash.sources.schemas import (
     SALES_STAGING_COLUMNS,
     UPLOAD_LINES_SCHEMA,
 )
-from panelwash.sources.tables import fresh_location, read_table
+from panelwash.sources.tables import fresh_location, read_table, stream_path
 from panelwash.sources.versioned import VersionedTable
 
 
@@ -208,10 +209,11 @@ class CaseFileStream(LineRecordStream):
         return U.read_checked(rows, CASE_EXPORT_SCHEMA)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """Typed case rows of every committed record."""
+        """Typed case rows of every committed record; none before the first."""
         committed = self._committed(spark)
         if committed is None:
-            raise ValueError(f"nothing has been ingested into {self.location}")
+            origin = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+            return spark.createDataFrame([], T.StructType(CASE_EXPORT_SCHEMA.fields + origin))
         return committed.good
 
     def quarantine(self, spark: SparkSession) -> DataFrame | None:
@@ -266,7 +268,7 @@ def case_file_stream(stream: DataFrame, sink: LineRecordStream, checkpoint: str,
 def run_stream_case_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     base = fresh_location(spark, "stream_case_file_ingest")
     sink = CaseFileStream(f"{base}/table")
-    stream = line_stream(spark, source_dir, glob="upload_lines.parquet")
+    stream = line_stream(spark, stream_path(source_dir, "upload_lines"))
     case_file_stream(stream, sink, f"{base}/checkpoint").awaitTermination()
     sink.finish(spark)
     return sink.table(spark)
@@ -276,7 +278,7 @@ def run_stream_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     base = fresh_location(spark, "stream_sales_upsert")
     sink = SalesUpsertStream(f"{base}/table")
     sink.start(S.clean_sales_deduplicated(read_table(spark, source_dir, "sales_staging")))
-    stream = line_stream(spark, source_dir, glob="upload_lines.parquet")
+    stream = line_stream(spark, stream_path(source_dir, "upload_lines"))
     case_file_stream(stream, sink, f"{base}/checkpoint").awaitTermination()
     sink.finish(spark)
     return sink.table(spark)

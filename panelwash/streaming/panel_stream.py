@@ -20,16 +20,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwash.functions import whole_days_between
 from panelwash.operators.merge import upsert_latest
 from panelwash.sources.schemas import CASE_REPORT_SCHEMA
-from panelwash.sources.tables import fresh_location
+from panelwash.sources.tables import fresh_location, stream_path
 from panelwash.sources.versioned import VersionedTable
 
 PANEL_KEYS = ("location", "date")
 LATE_AFTER_DAYS = 14
+DAILY_TOTALS_SCHEMA = T.StructType([
+    T.StructField("continent", T.StringType()), T.StructField("date", T.TimestampNTZType()),
+    T.StructField("new_cases", T.LongType()), T.StructField("locations", T.LongType())])
 
 
 def report_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
@@ -63,6 +67,14 @@ def unpack_latest(batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     return batch.select("*", "__latest.*").drop("__latest").select(*columns)
 
 
+def merge_rows(table: VersionedTable, rows: DataFrame, keys: Sequence[str], version: str, number: int) -> None:
+    """Merge persisted ``rows`` into ``table`` as version ``number``; a table kept in months
+    reads and writes only the months of these rows."""
+    stored = table.current(rows.sparkSession, months_of=rows)
+    table.commit(rows if stored is None else upsert_latest(stored, rows, keys, version), number)
+    rows.unpersist()
+
+
 def upsert_batches(table: VersionedTable, keys: Sequence[str], version: str,
                    columns: Sequence[str]) -> Callable:
     """A ``foreachBatch`` function that merges each batch into ``table`` as version batch_id."""
@@ -70,10 +82,7 @@ def upsert_batches(table: VersionedTable, keys: Sequence[str], version: str,
         spark = batch.sparkSession
         if table.has_version(spark, batch_id):
             return
-        rows = unpack_latest(batch, columns)
-        stored = table.current(spark)
-        merged = rows if stored is None else upsert_latest(stored, rows, keys, version)
-        table.commit(merged, batch_id)
+        merge_rows(table, unpack_latest(batch, columns).persist(), keys, version, batch_id)
     return sink
 
 
@@ -116,19 +125,18 @@ def daily_cases_by_continent_stream(stream: DataFrame, kept: VersionedTable,
         spark = batch.sparkSession
         if totals.has_version(spark, batch_id):
             return
-        batch = unpack_latest(batch, reports.columns).persist()
-        stored = kept.current(spark)
-        merged = batch if stored is None else upsert_latest(stored, batch, PANEL_KEYS, "reported_at")
-        kept.commit(merged, batch_id)
-        kept_now = kept.current(spark)
-        touched = batch.select("date").distinct()
-        fresh = daily_totals(kept_now.join(touched, "date", "left_semi"))
-        previous = totals.current(spark)
-        if previous is not None:
-            kept_days = previous.join(touched, "date", "left_anti").select(*fresh.columns)
-            fresh = kept_days.unionByName(fresh)
-        totals.commit(fresh, batch_id)
-        batch.unpersist()
+        rows = unpack_latest(batch, reports.columns).persist()
+        touched = rows.select("date").distinct().persist()
+        touched.count()
+        merge_rows(kept, rows, PANEL_KEYS, "reported_at", batch_id)
+        now = kept.current(spark, months_of=touched)
+        if now is not None:
+            fresh = daily_totals(now.join(touched, "date", "left_semi"))
+            previous = totals.current(spark, months_of=touched)
+            if previous is not None:
+                fresh = previous.join(touched, "date", "left_anti").select(*fresh.columns).unionByName(fresh)
+            totals.commit(fresh, batch_id)
+        touched.unpersist()
 
     writer = (
         latest_by_key(reports).writeStream.outputMode("update").foreachBatch(sink)
@@ -171,26 +179,26 @@ def _job_folder(spark: SparkSession, name: str) -> str:
 
 def run_stream_current_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _job_folder(spark, "stream_current_panel")
-    panel = VersionedTable(f"{base}/panel")
-    stream = report_stream(spark, source_dir, glob="case_reports.parquet")
+    panel = VersionedTable(f"{base}/panel", "date")
+    stream = report_stream(spark, stream_path(source_dir, "case_reports"))
     current_panel_stream(stream, panel, f"{base}/checkpoint").awaitTermination()
-    return panel.current(spark)
+    return panel.current_or_empty(spark, CASE_REPORT_SCHEMA)
 
 
 def run_stream_daily_cases_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _job_folder(spark, "stream_daily_cases_by_continent")
-    totals = VersionedTable(f"{base}/totals")
-    stream = report_stream(spark, source_dir, glob="case_reports.parquet")
-    daily_cases_by_continent_stream(stream, VersionedTable(f"{base}/kept"), totals,
+    totals = VersionedTable(f"{base}/totals", "date")
+    stream = report_stream(spark, stream_path(source_dir, "case_reports"))
+    daily_cases_by_continent_stream(stream, VersionedTable(f"{base}/kept", "date"), totals,
                                     f"{base}/checkpoint").awaitTermination()
-    return totals.current(spark)
+    return totals.current_or_empty(spark, DAILY_TOTALS_SCHEMA)
 
 
 def run_stream_late_report_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     base = _job_folder(spark, "stream_late_report_alerts")
-    stream = report_stream(spark, source_dir, glob="case_reports.parquet")
+    stream = report_stream(spark, stream_path(source_dir, "case_reports"))
     late_report_alerts_stream(stream, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/alerts")
+    return spark.read.schema(late_report_alerts(stream).schema).parquet(f"{base}/alerts")
 
 
 STREAM_CURRENT_PANEL_SQL = """

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import canonical, source_dir
 from panelwash.plans import panel as P
 from panelwash.plans import views as V
-from panelwash.sources.tables import read_table, table_path
+from panelwash.sources.tables import read_table, remove_own_table, shared_root, snapshot_table, table_path
 
 
 def test_published_views_equal_the_analyses(spark):
@@ -46,11 +49,36 @@ def test_views_show_reports_that_arrive_later(spark, tmp_path):
     assert sum(r["total_cases"] for r in spark.table("continents_death_count").collect()) == before + 1
 
 
+def copies(spark, name):
+    folder = os.path.join(shared_root(spark).removeprefix("file:"), "panelwash", name)
+    return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+
+
 def test_snapshot_equals_full_coverage_and_replaces_itself(spark):
     cases = read_table(spark, source_dir("sf0.001"), "case_reports")
     doses = read_table(spark, source_dir("sf0.001"), "dose_reports")
-    first = V.full_coverage_snapshot(cases, doses)
+    first = sorted(V.full_coverage_snapshot(cases, doses).collect())
+    kept = copies(spark, V.COVERAGE_SNAPSHOT)
     second = V.full_coverage_snapshot(cases, doses)
+    assert len(copies(spark, V.COVERAGE_SNAPSHOT)) == len(kept) == 1 and copies(spark, V.COVERAGE_SNAPSHOT) != kept
     direct = P.full_coverage(P.joined_panel(P.current_reports(cases), P.current_reports(doses)))
-    assert sorted(first.collect()) == sorted(direct.collect()) == sorted(second.collect())
+    assert first == sorted(direct.collect()) == sorted(second.collect())
     assert spark.table(V.COVERAGE_SNAPSHOT).count() == direct.count()
+
+
+def test_failed_snapshot_leaves_the_earlier_copy(spark):
+    snapshot_table(spark.range(3), "kept_snapshot")
+    failing = spark.range(3).select(F.raise_error(F.lit("made to fail")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        snapshot_table(failing, "kept_snapshot")
+    assert spark.table("kept_snapshot").count() == 3
+
+
+def test_only_own_tables_are_removed(spark, tmp_path):
+    location = str(tmp_path / "theirs")
+    spark.range(1).write.parquet(location)
+    with pytest.raises(ValueError):
+        remove_own_table(spark, location)
+    snapshot_table(spark.range(2), "given_place", location=str(tmp_path / "given"))
+    snapshot_table(spark.range(4), "given_place")
+    assert spark.read.parquet(str(tmp_path / "given")).count() == 2
