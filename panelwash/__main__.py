@@ -19,11 +19,14 @@ JOB_MODULES = (
     "panelwash.plans.panel",
     "panelwash.plans.panel_quality",
     "panelwash.plans.panel_trends",
+    "panelwash.plans.panel_studies",
     "panelwash.plans.forecast",
+    "panelwash.plans.refresh",
     "panelwash.plans.revisions",
     "panelwash.plans.views",
     "panelwash.plans.sales",
     "panelwash.plans.sales_reports",
+    "panelwash.plans.price_index",
     "panelwash.plans.entities",
     "panelwash.plans.ingest",
     "panelwash.streaming.panel_stream",

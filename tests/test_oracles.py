@@ -16,6 +16,7 @@ MODULES = [
     "panelwash.plans.panel",
     "panelwash.plans.panel_quality",
     "panelwash.plans.panel_trends",
+    "panelwash.plans.panel_studies",
     "panelwash.plans.revisions",
     "panelwash.plans.views",
     "panelwash.plans.sales",
