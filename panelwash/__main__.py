@@ -27,6 +27,8 @@ JOB_MODULES = (
     "panelwash.plans.sales",
     "panelwash.plans.sales_reports",
     "panelwash.plans.price_index",
+    "panelwash.plans.price_model",
+    "panelwash.plans.sale_matching",
     "panelwash.plans.entities",
     "panelwash.plans.ingest",
     "panelwash.streaming.panel_stream",

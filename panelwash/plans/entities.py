@@ -63,7 +63,7 @@ def owner_address_clusters(normalized: DataFrame) -> DataFrame:
     return owners.join(groups, "component").select("OwnerName", "owner_group", "group_size")
 
 
-def duplicate_sale_matcher(normalized: DataFrame) -> DataFrame:
+def rule_matched_sales(normalized: DataFrame) -> DataFrame:
     """Group sale records that describe one sale despite differing ids, address
     spelling or a missing field.
 
@@ -98,8 +98,8 @@ def duplicate_sale_matcher(normalized: DataFrame) -> DataFrame:
     return members.join(groups, "component").select("UniqueID", "sale_id", "records")
 
 
-def run_duplicate_sale_matcher(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_sale_matcher(
+def run_rule_matched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rule_matched_sales(
         S.normalize_null_tokens(read_table(spark, source_dir, "sales_staging")))
 
 
@@ -161,7 +161,7 @@ def _duck_price(c: str) -> str:
             f"THEN CAST(TRY_CAST({stripped} AS BIGINT) AS VARCHAR) END")
 
 
-DUPLICATE_SALE_MATCHER_SQL = f"""
+RULE_MATCHED_SALES_SQL = f"""
 WITH RECURSIVE n AS (SELECT * FROM ({_DATED}) WHERE UniqueID IS NOT NULL),
 k AS (
   SELECT UniqueID,

@@ -66,10 +66,10 @@ def test_merge_batches_in_any_order_give_the_same_table(spark, tmp_path):
     assert sorted(r["v"] for r in one.collect()) == [5, 6, 7]
 
 
-def test_duplicate_sale_matcher_links_through_any_rule(spark):
+def test_rule_matched_sales_links_through_any_rule(spark):
     from pyspark.sql import functions as F
 
-    from panelwash.plans.entities import duplicate_sale_matcher
+    from panelwash.plans.entities import rule_matched_sales
     from panelwash.sources.schemas import SALES_STAGING_COLUMNS
 
     # Made-up sales: 1 and 2 differ only in id and address spelling; 3 lacks the
@@ -84,5 +84,5 @@ def test_duplicate_sale_matcher_links_through_any_rule(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in short))
     df = df.select(*[F.col(c) if c in short else F.lit(None).cast("string").alias(c)
                      for c in SALES_STAGING_COLUMNS])
-    got = {r["UniqueID"]: (r["sale_id"], r["records"]) for r in duplicate_sale_matcher(df).collect()}
+    got = {r["UniqueID"]: (r["sale_id"], r["records"]) for r in rule_matched_sales(df).collect()}
     assert got == {"1": ("1", 3), "2": ("1", 3), "3": ("1", 3), "4": ("4", 1)}
