@@ -30,6 +30,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwash.llm.words import row_slices
 from panelwash.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -175,11 +176,11 @@ def _groups(texts: list[str | None]) -> Iterator[slice]:
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(_vocabulary(path))
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
+    for part in (part for batch in batches for part in row_slices(batch)):
+        texts = part.column("text").to_pylist()
         for group in _groups(texts):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id")[group], pa.array(encoder.encode(texts[group]), pa.binary())],
+                [part.column("id")[group], pa.array(encoder.encode(texts[group]), pa.binary())],
                 names=["id", "ids"])
 
 

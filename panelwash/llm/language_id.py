@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwash.llm.words import CODE_POINTS, WordBlock, letters, lower_case, text_blocks
+from panelwash.llm.words import CODE_POINTS, WordBlock, letters, lower_case, row_slices, text_blocks
 from panelwash.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -36,7 +36,9 @@ SWITCH_PENALTY = 12.0
 # A language uses a script that makes up at least this share of its words.
 SCRIPT_SHARE = 0.01
 # Word scores held at once, over all languages.
-HELD_SCORES = 16_000_000
+HELD_SCORES = 4_000_000
+# Texts that are labelled together at most.
+LABELLED_ROWS = 2000
 
 # First code point of each range of one script; 0 stands for all other scripts.
 SCRIPT_STARTS = (
@@ -149,8 +151,8 @@ def best_languages(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np
     longest = int(lengths.max(initial=0))
     active = np.searchsorted(-lengths[order], -np.arange(longest), side="left")
     best = np.zeros((len(order), scores.shape[1]), np.float32)
-    source = np.zeros(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    source = np.zeros(scores.shape, np.uint16)
+    own = np.arange(scores.shape[1], dtype=np.uint16)
     for t in range(longest):
         m = active[t]
         held, rows = best[:m], starts[:m] + t
@@ -160,8 +162,8 @@ def best_languages(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np
             source[rows] = np.where(switched > held, top[:, None], own)
             np.maximum(held, switched, out=held)
         held += scores[rows]
-    path = np.zeros(len(scores), np.uint8)
-    state = best.argmax(axis=1).astype(np.uint8)
+    path = np.zeros(len(scores), np.uint16)
+    state = best.argmax(axis=1).astype(np.uint16)
     for t in range(longest - 1, -1, -1):
         m = active[t]
         rows = starts[:m] + t
@@ -171,8 +173,8 @@ def best_languages(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np
     return path
 
 
-def _label(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _label(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: float, spans: bool = True) -> Iterator[pa.RecordBatch]:
+    for batch in (part for batch in batches for part in row_slices(batch, LABELLED_ROWS)):
         ids, texts = batch.column("id"), batch.column("text").to_pylist()
         first, held, scores, words, bounds = 0, 0, [], [], [0]
         for start, end in text_blocks(texts):
@@ -186,11 +188,11 @@ def _label(batches: Iterator[pa.RecordBatch], model: LanguageModel, penalty: flo
             bounds.extend(held + block.bounds[1:] if model.languages else [0] * (end - start))
             held = bounds[-1]
             if held * len(model.languages) >= HELD_SCORES or end == len(texts):
-                yield _labelled(ids.slice(first, end - first), scores, words, np.array(bounds), model, penalty)
+                yield _labelled(ids.slice(first, end - first), scores, words, np.array(bounds), model, penalty, spans)
                 first, held, scores, words, bounds = end, 0, [], [], [0]
 
 
-def _labelled(ids, scores, words, bounds, model: LanguageModel, penalty: float) -> pa.RecordBatch:
+def _labelled(ids, scores, words, bounds, model: LanguageModel, penalty: float, with_spans: bool) -> pa.RecordBatch:
     names, shares, spans = [], [], []
     if scores:
         path = best_languages(np.concatenate(scores), bounds, penalty)
@@ -206,6 +208,9 @@ def _labelled(ids, scores, words, bounds, model: LanguageModel, penalty: float)
         covered = np.bincount(own, sizes[a:b], len(model.languages))
         names.append(model.languages[covered.argmax()])
         shares.append(float(covered.max() / covered.sum()))
+        if not with_spans:
+            spans.append(None)
+            continue
         cuts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), b - a]
         spans.append([{"start": int(starts[a + i]), "end": int(ends[a + j - 1]), "language": model.languages[own[i]]}
                       for i, j in zip(cuts, cuts[1:])])
@@ -228,7 +233,7 @@ def _set_language(batches: Iterator[pa.RecordBatch], text_col: str, into: str, m
     for batch in batches:
         if batch.num_rows:
             texts = pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows), batch.column(text_col)], names=["id", "text"])
-            found = pa.Table.from_batches(_label(iter([texts]), model, penalty))["language"].combine_chunks()
+            found = pa.concat_arrays([part["language"] for part in _label(iter([texts]), model, penalty, spans=False)])
             yield pa.RecordBatch.from_arrays(
                 [found if name == into else batch.column(name) for name in batch.schema.names], names=batch.schema.names)
 

@@ -13,8 +13,10 @@ from collections.abc import Iterator, Sequence
 from functools import cache, cached_property
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_CHARS = 1 << 19
+SLICE_ROWS = 1000
 CODE_POINTS = 0x110000
 # Odd multiplier of the polynomial word hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -64,6 +66,12 @@ def text_blocks(texts: Sequence[str | None], limit: int = BLOCK_CHARS) -> Iterat
         yield first, len(texts)
 
 
+def row_slices(batch: pa.RecordBatch, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of ``rows`` rows, so that few texts are Python strings at a time."""
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
+
 class WordBlock:
     """The words of some texts: ``starts`` and ``ends`` are positions in ``chars``,
     and the words of text ``i`` are those from ``bounds[i]`` up to ``bounds[i + 1]``."""
