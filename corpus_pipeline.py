@@ -23,6 +23,14 @@ from panelwash.operators.numbering import number_rows
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; the others get the language found."""
     return set_language(docs, learn_languages(docs)).where(F.col("lang") != UNDETERMINED)
@@ -30,18 +38,20 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    rows = number_rows(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], "row_id")
-    groups = near_duplicate_groups(rows, "row_id")
-    kept = groups.where("row_id = component_id").select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    number = unused_name(docs, "row_id")
+    rows = number_rows(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")], number)
+    groups = near_duplicate_groups(rows, number)
+    kept = groups.where(F.col(number) == F.col("component_id")).select(number)
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
-    rows = write_table(docs.withColumn("row_id", F.monotonically_increasing_id()), fresh_location(spark, "numbered_documents"))
-    hits = benchmark_hits(rows, read_table(spark, source_dir, "benchmark"), "row_id")
-    bad = hits.where(is_contaminated(F.col("n_words"), F.size("hit_words"))).select("row_id")
-    return rows.join(bad, "row_id", "left_anti").select(docs.columns)
+    number = unused_name(docs, "row_id")
+    rows = write_table(docs.withColumn(number, F.monotonically_increasing_id()), fresh_location(spark, "numbered_documents"))
+    hits = benchmark_hits(rows, read_table(spark, source_dir, "benchmark"), number)
+    bad = hits.where(is_contaminated(F.col("n_words"), F.size("hit_words"))).select(number)
+    return rows.join(bad, number, "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
