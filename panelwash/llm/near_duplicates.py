@@ -16,8 +16,10 @@ shingles reaches a threshold. The steps:
 5. Connected components of the confirmed links are the duplicate groups. A
    star misses a link between two members that both differ from the hub, so in
    buckets that still hold several components, every member outside the largest
-   one is compared with all members of the other components. After that, no two
-   groups are left with an untested pair in a common bucket.
+   one is compared with all members of the other components, each pair in the first
+   bucket it shares. Members bring their shingles along, so a comparison ends where
+   it is made and only links come out of it. After that, no two groups are left with
+   an untested pair in a common bucket.
 
 Defined results: a NULL or empty text has no shingles and links with nothing;
 a text with fewer words than a shingle is one shingle; rows that repeat an id
@@ -31,11 +33,12 @@ from functools import cache, partial
 from math import isqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwash.llm.words import WordBlock, mixed, shingle_hashes, space_separated, text_blocks
+from panelwash.llm.words import WordBlock, mixed, row_slices, shingle_hashes, space_separated, text_blocks
 from panelwash.operators.components import connected_components
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
@@ -55,8 +58,11 @@ DEVIATIONS = 5
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
+# Bits of the filter that drops most texts that are not asked for before they are shuffled: 2 MB.
+FILTER_BITS = 1 << 24
+
 # Columns of the members that hubs are compared with.
-MET = ("met_cell", "met_row", "met_column", "met_bucket", "met_id", "met_label", "met_shingles", "met_signature", "outside")
+MET = ("met_cell", "met_row", "met_column", "met_bucket", "met_id", "met_label", "met_count", "met_signature", "met_shingles", "outside")
 SIGNATURE = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, signature binary"
 
 
@@ -149,11 +155,20 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["src", "dst"]).filter(pa.array(keep))
 
 
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values of ``one`` are in each of ``others``; all are ascending and without repeats."""
+    values = np.concatenate(others)
+    at = np.minimum(np.searchsorted(one, values), len(one) - 1)
+    starts = np.concatenate(([0], np.cumsum([len(other) for other in others])[:-1]))
+    return np.add.reduceat(one[at] == values, starts, dtype=np.int64)
+
+
 def _across(hubs: pa.Table, members: pa.Table, percent: int) -> pa.Table:
-    """Pairs of a hub and a member of the same bucket but another component that may be similar enough."""
+    """Pairs of a hub and a similar member of the same bucket but another component."""
     members = members.sort_by("met_bucket")
-    hub, hub_label, n1 = (hubs[c].to_numpy() for c in ("id", "label", "n_shingles"))
-    other, other_label, n2 = (members[c].to_numpy() for c in ("met_id", "met_label", "met_shingles"))
+    hub, hub_label, n1, band = (hubs[c].to_numpy() for c in ("id", "label", "n_shingles", "band"))
+    other, other_label, n2 = (members[c].to_numpy() for c in ("met_id", "met_label", "met_count"))
+    own_sets, met_sets = hubs["shingles"], members["met_shingles"]
     s1, s2 = _signatures(hubs["signature"]), _signatures(members["met_signature"])
     is_hub = members["outside"].to_numpy()
     # The members of a hub's bucket are one run of the sorted rows.
@@ -171,12 +186,54 @@ def _across(hubs: pa.Table, members: pa.Table, percent: int) -> pa.Table:
             np.minimum(n1[i], n2[j]) * 100 >= np.maximum(n1[i], n2[j]) * percent)
         i, j = i[fit], j[fit]
         fit = _may_match(s1[i], s2[j], n1[i], n2[j], percent)
-        ends = np.stack([hub[i[fit]], other[j[fit]]])
-        found.append(np.unique(np.sort(ends, axis=0), axis=1))
+        i, j = i[fit], j[fit]
+        # A pair that shares several bands is compared in the first of them.
+        equal = (s1[i] == s2[j]).reshape(-1, BANDS, ROWS).all(axis=2)
+        fit = equal.argmax(axis=1) == band[i]
+        i, j = i[fit], j[fit]
+        for run in np.split(np.arange(len(i)), np.flatnonzero(np.diff(i)) + 1) if len(i) else ():
+            one, met = i[run[0]], j[run]
+            own = np.frombuffer(own_sets[int(one)].as_py(), np.uint32)
+            sets = [np.frombuffer(met_sets[k].as_py(), np.uint32) for k in met.tolist()]
+            # Shingles of one text that share a short hash may all be in the other text.
+            lost = n1[one] - len(own) + n2[met] - [len(other_set) for other_set in sets]
+            shared = _shared(own, sets) + lost
+            alike = met[100 * shared >= percent * (n1[one] + n2[met] - shared)]
+            found.append(np.sort(np.stack([np.full(len(alike), hub[one]), other[alike]]), axis=0))
     src, dst = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"src": src, "dst": dst})
 
 
+def _short_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text as 32-bit hashes, ascending.
+
+    Few are lost by sharing a hash; a pair that passes is confirmed on its whole sets later."""
+    for batch in (part for batch in batches for part in row_slices(batch)):
+        sets = [np.unique(shingles.astype(np.uint32)).tobytes() for shingles in document_shingles(batch["text"].to_pylist(), size)]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each of ``ids``.
+
+    A filter of ``FILTER_BITS`` bits goes to every task, however many ids there are, so that
+    texts without a chance are dropped where they are read instead of being shuffled."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    rows = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    held = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        held[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    held = held.reshape(-1)
+
+    @F.pandas_udf("boolean")
+    def may_be_asked_for(places: pd.Series) -> pd.Series:
+        at = places.fillna(1).to_numpy(np.int64) - 1
+        return pd.Series((held[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return texts.where(may_be_asked_for(place)).join(ids, "id", "left_semi").dropDuplicates(["id"])
+
+
 def _confirm(pairs: pa.Table, bodies: pa.Table, size: int, percent: int) -> pa.Table:
     """The pairs of one cell whose full shingle sets are similar enough."""
     place = {number: i for i, number in enumerate(bodies["id"].to_pylist())}
@@ -201,7 +258,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     cells = pairs.select("src", "dst", F.pmod(F.xxhash64("src"), groups).alias("row"), F.pmod(F.xxhash64("dst"), groups).alias("column"))
     needed = cells.select("row", "column", F.col("src").alias("id")).union(
         cells.select("row", "column", F.col("dst").alias("id"))).distinct().toDF("of_row", "of_column", "id")
-    bodies = texts.join(ends, "id", "left_semi").dropDuplicates(["id"])
+    bodies = _texts_of(ends, texts)
 
     def confirm(left: pa.Table, right: pa.Table) -> pa.Table:
         return _confirm(left, right, size, percent)
@@ -229,8 +286,8 @@ def _star_pairs(members: DataFrame, buckets: DataFrame, percent: int) -> DataFra
     )
 
 
-def _cross_pairs(members: DataFrame, buckets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs (src, dst) between different components in all buckets that hold several.
+def _cross_pairs(members: DataFrame, buckets: DataFrame, labels: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (src, dst) between different components in all buckets that hold several.
 
     Every member outside a bucket's largest component is a hub and meets all members of
     the other components, so no pair is left out. Signatures are compared in blocks: the
@@ -251,11 +308,13 @@ def _cross_pairs(members: DataFrame, buckets: DataFrame, labels: DataFrame, perc
     rows = write_table(rows, fresh_location(buckets.sparkSession, "mixed_buckets"))
     cell = F.pmod("bucket", F.lit(1 + rows.count() // BLOCK_MEMBERS))
     others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    rows = rows.join(members.select("id", "n_shingles", "signature"), "id").withColumn("cell", cell)
+    sets = _texts_of(rows.select("id").distinct(), texts).mapInArrow(partial(_short_sets, size=size), "id bigint, shingles binary")
+    sets = write_table(sets, fresh_location(buckets.sparkSession, "compared_sets"))
+    rows = rows.join(members.select("id", "n_shingles", "signature"), "id").join(sets, "id").withColumn("cell", cell)
     hubs = rows.where("outside").select("cell", F.col("block").alias("row"), others.alias("column"),
-                                        "bucket", "id", "label", "n_shingles", "signature")
+                                        "bucket", "band", "id", "label", "n_shingles", "signature", "shingles")
     met = rows.select("cell", others.alias("row"), "block", "bucket", "id", "label", "n_shingles", "signature",
-                      "outside").toDF(*MET)
+                      "shingles", "outside").toDF(*MET)
 
     def across(left: pa.Table, right: pa.Table) -> pa.Table:
         return _across(left, right, percent)
@@ -282,7 +341,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = write_table(sets, fresh_location(spark, "shingle_sets"))
     distinct = signed.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi").select(
         "id", "n_shingles", "bands", "signature").dropDuplicates(["id"])
-    buckets = distinct.select("id", F.explode("bands").alias("bucket"))
+    buckets = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     buckets = write_table(buckets.join(shared, "bucket", "left_semi"), fresh_location(spark, "shared_buckets"))
     # Documents that share no bucket take no further part.
@@ -295,7 +354,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     links = confirmed(_star_pairs(distinct, buckets, percent))
     labels = connected_components(links).withColumnRenamed("node", "id")
-    more = confirmed(_cross_pairs(distinct, buckets, labels, percent))
+    more = confirmed(_cross_pairs(distinct, buckets, labels, texts, shingle_words, percent))
     if not more.isEmpty():
         labels = connected_components(links.union(more)).withColumnRenamed("node", "id")
 
