@@ -66,6 +66,11 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return location
 
 
+def own_locations() -> set[str]:
+    """The locations that this process has chosen and not removed."""
+    return set(_own_locations)
+
+
 def remove_own_table(spark: SparkSession, location: str) -> None:
     """Delete a table that this process wrote to a location from ``fresh_location``."""
     if location not in _own_locations:
