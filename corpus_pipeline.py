@@ -5,12 +5,18 @@ stage before it kept, and returns a table with the same columns; the last one
 returns token ids. ``run`` writes each stage's result as Parquet and reads it
 back as the next one's input, so a lost executor repeats one stage at most.
 
+While a stage works it writes tables of its own. Its result may still read them, so they
+are removed when the next stage starts: by then the result has been written.
+
 Every row counts as a document of its own, also one whose ``doc_id`` is NULL or
 occurs again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +26,27 @@ from panelwash.llm.language_id import UNDETERMINED, learn_languages, set_languag
 from panelwash.llm.near_duplicates import near_duplicate_groups
 from panelwash.llm.personal_data import redact_personal_data
 from panelwash.operators.numbering import number_rows
-from panelwash.sources.tables import fresh_location, read_table, write_table
+from panelwash.sources.tables import fresh_location, own_locations, read_table, remove_own_table, write_table
+
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Tables that the last stage worked with.
+_left: set[str] = set()
+
+
+def tidy(stage: Stage) -> Stage:
+    """Let ``stage`` first remove what the stage before it left."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        for location in _left & own_locations():
+            remove_own_table(spark, location)
+        _left.clear()
+        before = own_locations()
+        result = stage(spark, docs, source_dir)
+        _left.update(own_locations() - before)
+        return result
+    return run_stage
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -31,11 +57,13 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+@tidy
 def keep_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; the others get the language found."""
     return set_language(docs, learn_languages(docs)).where(F.col("lang") != UNDETERMINED)
 
 
+@tidy
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
     number = unused_name(docs, "row_id")
@@ -45,6 +73,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
+@tidy
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
     number = unused_name(docs, "row_id")
@@ -54,11 +83,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return rows.join(bad, number, "left_anti").select(docs.columns)
 
 
+@tidy
 def redact(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data in the texts by the name of its kind."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@tidy
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every text, as little-endian unsigned 32-bit integers."""
     return encode_texts(docs, default_vocabulary())
