@@ -28,6 +28,7 @@ JOB_MODULES = (
     "panelwash.plans.sales_reports",
     "panelwash.plans.price_index",
     "panelwash.plans.price_model",
+    "panelwash.plans.assessments",
     "panelwash.plans.sale_matching",
     "panelwash.plans.entities",
     "panelwash.plans.ingest",

@@ -12,6 +12,8 @@
   exactly once.
 * ``upsert_clean_sales`` -- newly arrived sales merged into the deduplicated
   clean table by UniqueID.
+* ``sales_correction_report`` -- what that merge changes in sales already
+  there, field by field, for review before it is applied.
 """
 
 from __future__ import annotations
@@ -84,15 +86,33 @@ def upsert_clean_sales(staging: DataFrame, lines: DataFrame) -> DataFrame:
     return merge_new_sales(S.clean_sales_deduplicated(staging), new_sales_records(lines))
 
 
+def clean_arrivals(arrived: DataFrame) -> DataFrame:
+    """The latest arrived record per UniqueID, cleaned."""
+    return S.clean_sales(latest_per_key(arrived, ["UniqueID"], "__version").drop("__version"))
+
+
+def sales_correction_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per sale in both clean tables and column whose value differs, with both values as text.
+
+    NULL equals NULL and differs from everything else."""
+    columns = [name for name in before.columns if name != "UniqueID"]
+
+    def values(table: DataFrame, name: str) -> DataFrame:
+        return table.select("UniqueID", F.struct(*[F.col(c).cast("string").alias(c) for c in columns]).alias(name))
+
+    fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("old")[c].alias("old_value"), F.col("new")[c].alias("new_value"))
+                       for c in columns])
+    changed = F.filter(fields, lambda field: ~field["old_value"].eqNullSafe(field["new_value"]))
+    return values(before, "old").join(values(after, "new"), "UniqueID").select("UniqueID", F.inline(changed))
+
+
 def merge_new_sales(started: DataFrame, arrived: DataFrame) -> DataFrame:
     """Replace and add rows of the clean table ``started`` by the latest ``arrived`` records.
 
     The new records are cleaned on their own (address donors only among them) and
     written once, since the merge reads them twice.
     """
-    latest = latest_per_key(arrived, ["UniqueID"], "__version")
-    cleaned_new = write_table(S.clean_sales(latest.drop("__version")),
-                              fresh_location(arrived.sparkSession, "new_clean_sales"))
+    cleaned_new = write_table(clean_arrivals(arrived), fresh_location(arrived.sparkSession, "new_clean_sales"))
     replaced = started.join(cleaned_new.select("UniqueID"), "UniqueID", "left_anti")
     return replaced.unionByName(cleaned_new)
 
@@ -142,3 +162,9 @@ def run_upsert_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     merged = upsert_clean_sales(read_table(spark, source_dir, "sales_staging"),
                                 _lines(spark, source_dir))
     return write_table(merged, fresh_location(spark, "clean_sales_merged"))
+
+
+def run_sales_correction_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrections by the arrived files. Sales that no arrived record names cannot change, so only arrivals are compared."""
+    arrived = clean_arrivals(new_sales_records(_lines(spark, source_dir)))
+    return sales_correction_report(S.clean_sales_deduplicated(read_table(spark, source_dir, "sales_staging")), arrived)

@@ -38,6 +38,38 @@ def seven_day_average_cases(cases: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def epidemic_waves(cases: DataFrame, apart: int = 60) -> DataFrame:
+    """Each location's outbreak cut into waves, one around every peak of the 7-day average.
+
+    A peak tops the ``apart`` days before it and is matched by none of those after it. Waves part
+    at the lowest day between their peaks. Everything runs in windows over a location's days,
+    so the reports are shuffled once.
+    """
+    place = Window.partitionBy("location")
+    by_day = place.orderBy(calendar_day("date"))
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    average = F.avg("new_cases").over(by_day.rangeBetween(-6, Window.currentRow))
+    days = cases.select("location", "date", "new_cases", "new_deaths", average.alias("level")).where("level IS NOT NULL")
+
+    earlier, later = F.max("level").over(by_day.rangeBetween(-apart, -1)), F.max("level").over(by_day.rangeBetween(1, apart))
+    peak = (F.col("level") > 0) & F.coalesce(F.col("level") > earlier, F.lit(True)) & F.coalesce(F.col("level") >= later, F.lit(True))
+    days = days.withColumn("is_peak", peak)
+    days = days.withColumn("peaks_before", F.coalesce(F.count_if("is_peak").over(before), F.lit(0)))
+    # The days after a peak, up to the next one.
+    climb = Window.partitionBy("location", "peaks_before")
+    lowest = F.min_by("date", F.struct("level", -calendar_day("date"))).over(climb)
+    starts = F.when(F.col("peaks_before") == 0, F.min("date").over(place)).when(F.max("is_peak").over(climb), lowest)
+    days = days.withColumn("start", starts).withColumn("wave", F.count_if(F.col("date") == F.col("start")).over(so_far))
+    waves = days.groupBy("location", "wave").agg(
+        F.min("date").alias("start_date"), F.max(F.when(F.col("is_peak"), F.col("date"))).alias("peak_date"),
+        F.max("date").alias("end_date"), F.max(F.when(F.col("is_peak"), F.col("level"))).alias("peak_avg"),
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+    # A location without a peak has no wave.
+    return waves.where("peak_date IS NOT NULL").withColumn("fatality_percent", F.try_divide(
+        F.col("new_deaths").cast("double"), F.col("new_cases").cast("double")) * 100)
+
+
 def week_over_week_growth(cases: DataFrame) -> DataFrame:
     """Weekly (Monday to Sunday) new cases per location and growth over the week before."""
     weekly = (
@@ -221,6 +253,10 @@ def run_seven_day_average_cases(spark: SparkSession, source_dir: str) -> DataFra
     return seven_day_average_cases(current_cases(spark, source_dir))
 
 
+def run_epidemic_waves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return epidemic_waves(current_cases(spark, source_dir))
+
+
 def run_week_over_week_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return week_over_week_growth(current_cases(spark, source_dir))
 
@@ -274,6 +310,32 @@ FROM ({_CUR})
 WINDOW w AS (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
 """
 
+EPIDEMIC_WAVES_SQL = f"""
+WITH a AS (
+  SELECT location, date, new_cases, new_deaths, avg(new_cases) OVER (
+    PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS level
+  FROM ({_CUR}) QUALIFY level IS NOT NULL),
+p AS (
+  SELECT a.location, a.date, a.level, row_number() OVER (PARTITION BY a.location ORDER BY a.date) AS wave,
+         lag(a.date) OVER (PARTITION BY a.location ORDER BY a.date) AS previous
+  FROM a WHERE level > 0 AND NOT EXISTS (
+    SELECT 1 FROM a o WHERE o.location = a.location
+      AND (o.date BETWEEN a.date - INTERVAL 60 DAY AND a.date - INTERVAL 1 DAY AND o.level >= a.level
+           OR o.date BETWEEN a.date + INTERVAL 1 DAY AND a.date + INTERVAL 60 DAY AND o.level > a.level))),
+s AS (
+  SELECT p.location, p.wave, p.date AS peak_date, p.level AS peak_avg,
+         CASE WHEN previous IS NULL THEN (SELECT min(date) FROM a WHERE a.location = p.location)
+              ELSE (SELECT a.date FROM a WHERE a.location = p.location AND a.date > p.previous AND a.date <= p.date
+                    ORDER BY a.level, a.date DESC LIMIT 1) END AS start_date
+  FROM p),
+w AS (SELECT *, lead(start_date) OVER (PARTITION BY location ORDER BY wave) AS next_start FROM s)
+SELECT w.location, w.wave, w.start_date, w.peak_date, max(a.date) AS end_date, w.peak_avg,
+       sum(a.new_cases)::BIGINT AS new_cases, sum(a.new_deaths)::BIGINT AS new_deaths,
+       sum(a.new_deaths)::DOUBLE / nullif(sum(a.new_cases), 0)::DOUBLE * 100 AS fatality_percent
+FROM w JOIN a ON a.location = w.location AND a.date >= w.start_date AND (w.next_start IS NULL OR a.date < w.next_start)
+GROUP BY w.location, w.wave, w.start_date, w.peak_date, w.peak_avg
+"""
+
 WEEK_OVER_WEEK_GROWTH_SQL = f"""
 WITH weekly AS (
   SELECT location, date_trunc('week', date)::DATE AS week_start, sum(new_cases)::BIGINT AS weekly_new_cases

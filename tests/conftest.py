@@ -15,7 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("case_reports", "dose_reports", "sales_staging", "upload_lines")
+TABLES = ("case_reports", "dose_reports", "sales_staging", "upload_lines", "assessed_sales")
 
 
 def data_root() -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import source_dir
 from csv_reference import file_records, split_fields
 from panelwash.plans import ingest as I
+from panelwash.plans import sales as S
 from panelwash.sources import upload_lines as U
 from panelwash.sources.schemas import CASE_EXPORT_SCHEMA, DOSE_EXPORT_SCHEMA, SALES_STAGING_COLUMNS
 from panelwash.sources.tables import read_table
@@ -189,3 +190,17 @@ def test_upsert_replaces_and_inserts_by_unique_id(spark):
     assert started.select("UniqueID").union(new).distinct().count() == ids.count()
     again = I.upsert_clean_sales(staging, lines)
     assert sorted(merged.collect()) == sorted(again.collect())
+
+
+def test_correction_report_leads_from_the_earlier_table_to_the_later(spark):
+    folder = source_dir("sf0.001")
+    before = S.clean_sales_deduplicated(read_table(spark, folder, "sales_staging"))
+    old = {r["UniqueID"]: {k: None if v is None else str(v) for k, v in r.asDict().items()} for r in before.collect()}
+    new = {r["UniqueID"]: {k: None if v is None else str(v) for k, v in r.asDict().items()}
+           for r in I.run_upsert_clean_sales(spark, folder).collect()}
+    report = I.run_sales_correction_report(spark, folder).collect()
+    assert report and len({(r["UniqueID"], r["column_name"]) for r in report}) == len(report)
+    for r in report:
+        assert old[r["UniqueID"]][r["column_name"]] == r["old_value"] != r["new_value"]
+        old[r["UniqueID"]][r["column_name"]] = r["new_value"]
+    assert old == {name: new[name] for name in old}

@@ -22,6 +22,7 @@ MODULES = [
     "panelwash.plans.sales",
     "panelwash.plans.sales_reports",
     "panelwash.plans.entities",
+    "panelwash.plans.assessments",
     "panelwash.streaming.panel_stream",
 ]
 
