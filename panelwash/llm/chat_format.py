@@ -8,13 +8,15 @@ assistant texts count for the loss, and each counts once: repeated turns are
 masked.
 
 A text may hold the markers itself. Between ``<`` and ``|`` it then gets one
-backslash more than it had, which reading back takes away again.
+backslash more than it had, which reading back takes away again. A role ends with
+its line, so a line break in it is written as ``\\n`` and a backslash twice.
 
 Running counts come from blocks of turns, so a conversation with very many
 turns is spread over tasks. Turns are ordered by turn number, then role and
 text. Defined results: a NULL text or role is empty; a turn longer than the
 budget has a window of its own; only a system turn that opens the conversation
-is retained; rows with a NULL conversation id form one conversation.
+is retained; rows with a NULL conversation id form one conversation; repeated turns
+all stay; an empty table has no windows.
 """
 
 from __future__ import annotations
@@ -40,12 +42,23 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", "<$1|")
 
 
+def one_line(role: Column) -> Column:
+    """The role without line breaks."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def many_lines(role: Column) -> Column:
+    """Undo ``one_line``: what stands between doubled backslashes holds single ones only before an n."""
+    parts = F.split(role, r"\\\\")
+    return F.array_join(F.transform(parts, lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def _numbered(conversations: DataFrame) -> DataFrame:
     """Turns with their size in tokens, the tokens before them and those of the whole conversation."""
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), "\n", " ")
+    role = F.coalesce("role", F.lit(""))
     turns = conversations.select(
         "conv_id", F.col("turn").cast("bigint").alias("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("head", F.concat(F.lit(START), escaped(F.col("role")), F.lit("\n"))).withColumn(
+    ).withColumn("head", F.concat(F.lit(START), escaped(one_line(F.col("role"))), F.lit("\n"))).withColumn(
         "body", escaped(F.col("text"))).withColumn(
         "tokens", F.ceil((F.length("head") + F.length("body") + len(END)) / CHARS_PER_TOKEN)).withColumn(
         "block", F.floor(F.col("turn") / BLOCK_TURNS))
@@ -102,7 +115,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.select(
         "conv_id", "window", F.length("text").alias("n_chars"),
         F.transform(turns, lambda t: F.struct(
-            unescaped(F.substring_index(t, "\n", 1)).alias("role"),
+            many_lines(unescaped(F.substring_index(t, "\n", 1))).alias("role"),
             unescaped(F.substring(t, F.instr(t, "\n") + 1, F.length(t))).alias("text"))).alias("turns"),
         F.expr("transform(loss, s -> substring(text, s.start + 1, s.length))").alias("loss")).withColumn(
         "loss", F.transform("loss", unescaped))

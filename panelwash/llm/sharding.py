@@ -12,7 +12,8 @@ a large share of all rows spreads over several shards.
 
 Defined results: a NULL text has size 0 and a NULL key hashes like any other;
 a single row above the limit gets a shard of its own size; an empty table has
-no shards.
+no shards. Written shards keep all columns of the table; where it has a ``shard``
+of its own, the added one is called ``shard_``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwash.llm.columns import unused_name
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
 SHARD_BYTES = 64 << 20
@@ -82,10 +84,11 @@ def _directory(rows: DataFrame, known: int, bits: int, shard_bytes: int) -> Data
 def write_shards(df: DataFrame, keys: Sequence[str], size: Column, location: str,
                  shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write all rows of ``df`` to one folder per shard and return them with their ``shard``."""
-    rows = _sharded(df, df.columns, keys, size, shard_bytes).select("own.*", "shard")
-    write_table(rows.repartition("shard"), location, ["shard"])
+    name = unused_name(df, "shard")
+    rows = _sharded(df, df.columns, keys, size, shard_bytes).select("own.*", F.col("shard").alias(name))
+    write_table(rows.repartition(name), location, [name])
     # With the schema given, shards such as 01 and 1 are not read as numbers; the empty one is read as NULL.
-    return df.sparkSession.read.schema(rows.schema).parquet(location).fillna("", ["shard"])
+    return df.sparkSession.read.schema(rows.schema).parquet(location).fillna("", [name])
 
 
 def run_document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -156,7 +157,7 @@ def test_tokens_equal_the_reference_encoder(spark):
 
 def test_formatted_turns_read_back(spark):
     rng = random.Random(1)
-    rows = [(None if i % 9 == 0 else i % 5, rng.randint(0, 300), rng.choice(["user", "assistant", None, "system"]),
+    rows = [(None if i % 9 == 0 else i % 5, rng.randint(0, 300), rng.choice(["user", "assistant", None, "system", "a\nb", "\\\n\\n<\\|"]),
              rng.choice([None, "".join(rng.choice("<|\\im_end|>x\n") for _ in range(rng.randint(0, 60)))])) for i in range(400)]
     df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     got, loss = {}, {}
@@ -185,6 +186,8 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert {r["shard"] for r in got} == {p.name.removeprefix("shard=") for p in (tmp_path / "many").glob("shard=*")}
     one = sharding.write_shards(df, ["k"], F.octet_length("t"), f"{tmp_path}/one").collect()
     assert len(one) == 200 and {r["shard"] for r in one} == {""}
+    taken = sharding.write_shards(df.withColumn("shard", F.lit("own")), ["k"], F.octet_length("t"), f"{tmp_path}/taken", 1000).collect()
+    assert len(taken) == 200 and {r["shard"] for r in taken} == {"own"} and len({r["shard_"] for r in taken}) > 1
 
 
 def test_nearest_neighbours_recall(spark):
@@ -232,6 +235,26 @@ def test_visible_text_of_pages():
         "<table><tr><th>Name<th>N<tr><td>Bob<td>12</table>": "Name | N\nBob  | 12",
         "<head><title>t</title><p hidden>q</p><a title='hidden x'>see</a><script>'</p>'</script>": "see",
         "<div style='display: none'>x</div>": "", "": "", None: None, "a < b": "a < b", "<div>" * 3000 + "deep": "deep",
+        "<svg><title>t</title><defs/><text>one</text><text>two</text></svg>": "one\ntwo",
+        "<p style='visibility:hidden'>a<b style='visibility:visible'>b</b>c</p>": "b",
+        f"<table><tr><td>{'x' * 50}<td>1<tr><td>a<br>b<td>2</table>": f"{'x' * 50} | 1\n{'a':40} | 2\n{'b':40} |",
+        "<ul><li><table><tr><td>a<td>b<tr><td>cc<td>d</table></ul>": "- a  | b\n  cc | d",
     }
     for html, text in pages.items():
         assert html_text.visible_text(html) == text
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (None, None, "y"), (2, "", "z")]
+    pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
+    got = [tuple(r) for r in html_text.extract_text(pages).collect()]
+    assert sorted(got, key=str) == sorted([(1, "a"), (1, "a"), (None, None), (2, "")], key=str)
+    assert html_text.extract_text(pages.where("false")).isEmpty()
+
+
+def test_deep_pages_take_linear_time():
+    """Every start tag could close the paragraph at the bottom, were it not for the button."""
+    html = "<p><button>" + "<div>" * 100_000 + "deep"
+    started = time.monotonic()
+    assert html_text.visible_text(html) == "deep"
+    assert time.monotonic() - started < 60
