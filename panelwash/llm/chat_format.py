@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwash.sources.tables import fresh_location, write_table
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 BUDGET = 2048
 HISTORY = 384
@@ -58,18 +60,20 @@ def _numbered(conversations: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
     turns = conversations.select(
         "conv_id", F.col("turn").cast("bigint").alias("turn"), role.alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        # Unlike a bare id, a struct equals another one that holds NULL, so windows and joins share one shuffle.
+        F.struct("conv_id").alias("key"),
     ).withColumn("head", F.concat(F.lit(START), escaped(one_line(F.col("role"))), F.lit("\n"))).withColumn(
         "body", escaped(F.col("text"))).withColumn(
         "tokens", F.ceil((F.length("head") + F.length("body") + len(END)) / CHARS_PER_TOKEN)).withColumn(
-        "block", F.floor(F.col("turn") / BLOCK_TURNS))
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("size")).select(
-        F.col("conv_id").alias("c"), F.col("block").alias("b"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"),
-        F.sum("size").over(Window.partitionBy("conv_id")).alias("total"))
-    inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+        "block", F.struct(F.floor(F.col("turn") / BLOCK_TURNS)))
+    earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = turns.groupBy("key", "block").agg(F.sum("tokens").alias("size")).select(
+        "key", "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"),
+        F.sum("size").over(Window.partitionBy("key")).alias("total"))
+    inside = Window.partitionBy("key", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     own = turns.withColumn("within", F.coalesce(F.sum("tokens").over(inside), F.lit(0))).drop("text", "turn")
-    return own.join(blocks, own["conv_id"].eqNullSafe(blocks["c"]) & own["block"].eqNullSafe(blocks["b"])).withColumn(
-        "before", F.col("base") + F.col("within")).drop("c", "b", "base", "within", "block")
+    return own.join(blocks, ["key", "block"]).withColumn(
+        "before", F.col("base") + F.col("within")).drop("key", "base", "within", "block")
 
 
 def format_conversations(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -80,6 +84,8 @@ def format_conversations(conversations: DataFrame, budget: int = BUDGET, history
     # A window holds few turns, each of which takes tokens.
     window = Window.partitionBy("conv_id", "window")
     turns = turns.withColumn("window_end", F.max(F.col("before") + F.col("tokens")).over(window))
+    # Written once, since the windows, their openings and the list of later windows all read it.
+    turns = write_table(turns, fresh_location(conversations.sparkSession, "numbered_turns"))
     opening = (F.col("role") == "system") & (F.col("before") == 0)
     repeated = (F.col("window_end") < F.col("total")) & (F.col("window_end") - F.col("before") <= history) & ~opening
     columns = ["conv_id", "window", "before", "role", "head", "body", "repeated"]
