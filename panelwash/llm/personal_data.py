@@ -1,18 +1,20 @@
-"""Personal data in texts: e-mail and IP addresses, card and phone numbers.
+"""Personal data in texts: e-mail and IP addresses, card and phone numbers, access tokens.
 
 Written rules find the standard forms. A character tagger (bidirectional LSTM
 with CRF transitions, see ``tagger``) adds other ways of writing them, such as
-phone numbers without a country code. It learns from labelled spans that are
+phone numbers without a country code, and access tokens: long runs of letters and
+digits that a text assigns to a name. It learns from labelled spans that are
 made from templates of real-world formats, in a few seconds on the driver.
 
-Every kind holds a digit or an ``@``, so the tagger only reads the stretches of
+Every kind that is looked for holds a digit or an ``@``, so the tagger only reads the stretches of
 text around those characters, in overlapping windows. The spans that all
 windows of a text propose are reconciled together: those without overlap that
 most windows support win. Spans of the rules always stay, and an added span
 must pass the checks of its kind (digits, parts, check digit).
 
 Defined results: a NULL or empty text has no spans; positions are code points,
-the end exclusive; spans of different kinds from the rules may overlap.
+the end exclusive; spans of different kinds from the rules may overlap. Repeated rows
+are read like any others. A very long text is read whole, in windows.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from pyspark.sql import functions as F
 from panelwash.llm.tagger import Tagger, character_classes, labelled_runs
 from panelwash.sources.tables import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+RULE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*RULE_KINDS, "token")
 
 # Starting only at the first digit of a run and never giving digits back gives the
 # same matches as trying every start, in linear time.
@@ -41,7 +44,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
+UNSPACED = re.compile(r"\S+")
+TOKEN = re.compile(r"[A-Za-z0-9_-]*+")
+TOKEN_LENGTH = 20
+# Characters before a token that a window must show.
+TOKEN_CONTEXT = 4
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+TOKEN_CHARACTERS = LOCAL_CHARACTERS - frozenset(".%+") | {"-"}
 
 WINDOW = 64
 STRIDE = 32
@@ -75,6 +84,8 @@ def is_valid(kind: str, text: str) -> bool:
         return 13 <= len(digits) <= 19 and passes_luhn(digits)
     if kind == "phone":
         return 9 <= len(_digits(text)) <= 15
+    if kind == "token":
+        return len(text) >= TOKEN_LENGTH and bool(_digits(text)) and any(c.isalpha() for c in text)
     return "@" in text[1:-1]
 
 
@@ -117,6 +128,10 @@ FORMATS = {
 }
 
 
+# How a text assigns an access token to a name, and what may follow; made up for training.
+ASSIGNED = (('aaaaa = "', '"'), ('aaa_aaa = "', '"'), ('aaaaaa="', '"'), ('"aaaaaa": "', '"'), ("aaaa = '", "'"), ("aaa_aaaaa=", ""), ("aaaaaa: ", ""))
+
+
 def training_windows(count: int = TRAINING_WINDOWS, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """Labelled windows: invented words around filled-in formats."""
     rng = random.Random(seed)
@@ -124,15 +139,23 @@ def training_windows(count: int = TRAINING_WINDOWS, seed: int = 7) -> tuple[np.n
     for row in range(count):
         text, marks = "", []
         while len(text) < 2 * WINDOW:
-            kind = rng.choice([*FORMATS, "word", "word", "word"])
+            kind = rng.choice([*FORMATS, "token", "checksum", "word", "word", "word"])
             if kind == "word":
                 part = _filled(rng, "a" * rng.randint(1, 10))
                 part = rng.choice((part, part, part.capitalize(), part.upper()))
+            elif kind in ("token", "checksum"):
+                # The same characters are harmless where nothing assigns them to a name.
+                name, close = rng.choice(ASSIGNED) if kind == "token" else ("", "")
+                text += _filled(rng, name)
+                marks += [0] * len(name)
+                part = _filled(rng, "".join(rng.choice("99999aaaa") for _ in range(rng.randint(TOKEN_LENGTH, 48))))
             else:
                 part = _filled(rng, rng.choice(FORMATS[kind]))
             mark = 2 * KINDS.index(kind) + 1 if kind in KINDS else 0
             marks += [mark, *[mark + 1 if mark else 0] * (len(part) - 1)]
             after = rng.choice((" ", " ", " ", " ", ", ", ". ", "\n", "### ", ": "))
+            if kind == "token":
+                after = close + after
             text += part + after
             marks += [0] * len(after)
         start = rng.randint(0, WINDOW)
@@ -183,6 +206,13 @@ def reconciled(proposals: Counter) -> list[tuple[int, int, int]]:
     return chosen[::-1]
 
 
+def whole_token(text: str, start: int, end: int) -> tuple[int, int]:
+    """The run of token characters around a piece of it."""
+    while start and text[start - 1] in TOKEN_CHARACTERS:
+        start -= 1
+    return start, max(end, TOKEN.match(text, start).end())
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """The spans that the tagger finds in each text."""
     windows, places = [], []
@@ -193,11 +223,20 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
                 windows.append(np.pad(piece, (0, WINDOW - len(piece)), constant_values=15))
                 places.append((i, start))
     proposals: list[Counter] = [Counter() for _ in texts]
+    secret, known = KINDS.index("token"), (-1, 0, 0)
     for first in range(0, len(windows), TAGGED_TOGETHER):
         paths = tagger.tag(np.stack(windows[first:first + TAGGED_TOGETHER]))
         for row in np.flatnonzero((paths % 2 == 1).any(axis=1)):
             i, start = places[first + row]
             for a, b, kind in labelled_runs(paths[row]):
+                if kind == secret:
+                    # A token may be longer than a window, and only what stands before it tells it from a
+                    # checksum: a window that shows its beginning speaks for the whole.
+                    if not (known[0] == i and known[1] <= start + a < known[2]):
+                        known = (i, *whole_token(texts[i], start + a, min(start + b, len(texts[i]))))
+                    if known[1] == start + a and (a >= TOKEN_CONTEXT or not start):
+                        proposals[i][*known[1:], kind] += 1
+                    continue
                 # A span at the edge of its window may go on outside; the next window sees it whole.
                 if (a or not start) and (b < WINDOW or start + b >= len(texts[i])) and start + b <= len(texts[i]):
                     proposals[i][start + a, start + b, kind] += 1
@@ -205,7 +244,11 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
 
 
 def added_spans(text: str, found: list[tuple[str, int, int]], rules: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The tagged spans that pass the check of their kind and touch no span of the rules."""
+    """The tagged spans that pass the check of their kind and touch no span of the rules.
+
+    Where neighbouring numbers were tagged as one that fails the check, each of them counts."""
+    found = [part for kind, a, b in found for part in (
+        [(kind, a, b)] if is_valid(kind, text[a:b]) else [(kind, a + m.start(), a + m.end()) for m in UNSPACED.finditer(text[a:b])])]
     return [s for s in found if is_valid(s[0], text[s[1]:s[2]]) and not any(s[1] < b and a < s[2] for _, a, b in rules)]
 
 
@@ -272,7 +315,7 @@ def run_document_personal_data(spark: SparkSession, source_dir: str) -> DataFram
     """Personal data of all documents: counts of the standard forms, their digest, and all spans."""
     found = find_personal_data(read_table(spark, source_dir, "documents"))
     counts = [F.size(_of_kind("rule_spans", kind)).cast("bigint").alias(f"n_{kind}")
-              for kind in KINDS]
+              for kind in RULE_KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_spans_text(F.col("rule_spans")), 256).alias("base_sha256"),
         _spans_text(F.concat("rule_spans", "added_spans")).alias("spans"))
