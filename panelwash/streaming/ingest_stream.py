@@ -186,7 +186,9 @@ class LineRecordStream:
         self.handle(records, tag)
         advanced = records.groupBy("file_name").agg(F.max("next_line").alias("next_line"))
         marker = spark.createDataFrame([(None, None)], "file_name string, next_line bigint")
-        (advanced.unionByName(marker).coalesce(1).write
+        # A commit is one file, so that it appears whole or not at all. Only its few rows
+        # per file go to one task; the records are read where they are.
+        (advanced.unionByName(marker).repartition(1).write
          .parquet(f"{self.location}/commits/batch={tag}"))
         records.unpersist()
         arrived.unpersist()

@@ -174,3 +174,28 @@ def test_case_file_stream_with_lines_arriving_backwards(spark, tmp_path):
     names = [f.name for f in CASE_EXPORT_SCHEMA.fields] + ["file_name", "line_no"]
     assert sorted(tuple(r) for r in sink.table(spark).select(*names).collect()) == \
         sorted(tuple(r) for r in want.good.select(*names).collect())
+
+
+@pytest.mark.parametrize("sink_type", ["CaseFileStream"])
+def test_commit_reads_the_records_in_several_tasks(spark, tmp_path, sink_type):
+    """One task for all records would need memory for each of their partitions at once."""
+    from panelwash.streaming import ingest_stream as IS
+
+    context, group = spark.sparkContext, f"commit-{tmp_path}"
+
+    class Watched(getattr(IS, sink_type)):
+        def handle(self, records, tag):
+            super().handle(records, tag)
+            context.setJobGroup(group, "what follows the records' own step")
+
+    sink = Watched(str(tmp_path / "table"))
+    try:
+        sink.process(read_table(spark, source_dir("sf0.001"), "upload_lines"), 0)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numCompletedTasks for stage in stages if stage) > 1
+    commits = [path for path in (tmp_path / "table" / "commits").rglob("*.parquet")]
+    assert len(commits) == 1 and sink.frontier(spark).count() > 0
