@@ -11,6 +11,8 @@ from panelwash.plans.price_model import USABLE_FACTOR
 from panelwash.sources.tables import fresh_location, read_table, write_table
 
 COMPARABLES = 5
+# How many sales a subject looks through at least on each side of its own assessed value.
+NEIGHBOURS = 128
 # How many days before the subject's own date a comparable may have been sold.
 RECENT_DAYS = 365
 # Levels of ever longer periods (1, 2, 4, ... days); the longest fits into RECENT_DAYS.
@@ -62,24 +64,81 @@ def comparable_sales(sales: DataFrame) -> DataFrame:
     """Every assessed sale's price as its most similar recent sales suggest it.
 
     Comparables have the same city and land use, another parcel, a market price and a date up to
-    a year earlier; the five closest in assessed value count. They are looked up by position: sales
-    are numbered by assessed value within periods of 1, 2, 4, ... days, and each subject asks the few
-    periods that make up its year for its neighbours above and below. No two sales are compared that
-    aren't neighbours, so a city with a large share of all sales costs no more per sale than others.
+    a year earlier; the five closest in assessed value count. Most subjects find them among the sales
+    next to them by assessed value. Where recent sales are too rare for that, periods are searched.
     """
+    spark = sales.sparkSession
     subjects = write_table(_assessed(sales).select(
         "UniqueID", "ParcelID", "Property_City", "LandUse", "SaleDate", "SalePrice", "assessed",
-        F.datediff("SaleDate", F.lit("1970-01-01")).alias("day")), fresh_location(sales.sparkSession, "assessed_subjects"))
+        F.datediff("SaleDate", F.lit("1970-01-01")).alias("day")), fresh_location(spark, "assessed_subjects"))
+    near = write_table(_nearest_by_value(subjects), fresh_location(spark, "nearest_sales"))
+    rest = subjects.join(near.where("NOT settled").select("UniqueID"), "UniqueID", "left_semi")
+    ratios = near.where("settled").select("UniqueID", "ratios").unionByName(_nearest_by_period(rest, subjects))
+    # Of an even number of ratios, the median is the mean of the two middle ones.
+    ratios = ratios.select("UniqueID", F.size("ratios").cast("bigint").alias("comparables"), F.expr(
+        "(get(ratios, (size(ratios) - 1) div 2) + get(ratios, size(ratios) div 2)) / 2").alias("ratio"))
+    return subjects.join(ratios, "UniqueID", "left").select(
+        "UniqueID", "SalePrice", F.coalesce("comparables", F.lit(0)).alias("comparables"),
+        (F.col("assessed") * F.col("ratio")).alias("estimated_price"))
+
+
+def _nearest_by_value(subjects: DataFrame) -> DataFrame:
+    """Per subject, the sorted ``ratios`` of its comparables among its next sales by assessed value.
+
+    Known sales are numbered from each subject outwards, best first: side -1 has its own value and
+    those below, side 1 those above. A subject looks through one run of NEIGHBOURS to twice as many
+    sales per side. It is ``settled`` if no sale behind them can be better than what it found."""
+    market = ["Property_City", "LandUse", "side"]
+    sided = subjects.withColumn("side", F.explode(F.array(F.lit(1), F.lit(-1))))
+    value = F.col("side") * 2 * F.col("assessed")
+    columns = ["UniqueID", "ParcelID", *market, "day", "SalePrice", "assessed", "place", "known"]
+    rows = sided.where(_has_market_price()).withColumn("place", value).withColumn("known", F.lit(1)).select(columns).unionByName(
+        sided.withColumn("place", value + F.when(F.col("side") == 1, 1).otherwise(0)).withColumn("known", F.lit(0)).select(columns))
+    placed = running_total(rows, [*map(F.col, market), F.col("place"), F.desc("day"), F.col("UniqueID")], "known", "position")
+
+    # Each run also holds the next one's sales, so that a subject needs one run wherever it stands in it.
+    run = F.floor((F.col("position") - 1) / NEIGHBOURS)
+    runs = placed.where("known = 1").withColumn("run", F.explode(F.array(run, run - 1))).groupBy(*market, "run").agg(
+        F.array_sort(F.collect_list(F.struct("position", "assessed", "day", "UniqueID", "ParcelID", "SalePrice"))).alias("sales"))
+    asked = placed.where("known = 0").select(
+        *market, F.floor(F.col("position") / NEIGHBOURS).alias("run"), F.col("position").alias("from"), F.col("UniqueID").alias("subject"),
+        F.col("ParcelID").alias("parcel"), F.col("day").alias("sold"), F.col("assessed").alias("value"))
+
+    def rank(sale: Column) -> Column:
+        return F.struct(F.abs(sale["assessed"] - F.col("value")).alias("distance"), (-sale["day"]).alias("age"), sale["UniqueID"].alias("id"))
+
+    recent = F.filter("sales", lambda sale: (sale["position"] > F.col("from")) & (sale["day"] < F.col("sold")) & (
+        sale["day"] >= F.col("sold") - RECENT_DAYS) & (sale["ParcelID"] != F.col("parcel")))
+    found = F.transform(F.slice(recent, 1, COMPARABLES), lambda sale: F.struct(
+        rank(sale).alias("rank"), (sale["SalePrice"] / sale["assessed"]).alias("ratio")))
+    last = F.element_at("sales", -1)
+    # A run that isn't full is the last one of its market: nothing is behind it.
+    full = last["position"] == (F.col("run") + 2) * NEIGHBOURS
+    best = asked.join(runs, [*market, "run"], "left").select(
+        "subject", F.coalesce(found, F.array()).alias("found"), F.when(full, rank(last)).alias("seen")).groupBy("subject").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, COMPARABLES).alias("best"), F.min("seen").alias("seen"))
+    return best.select(
+        F.col("subject").alias("UniqueID"), F.array_sort(F.col("best.ratio")).alias("ratios"),
+        (F.col("seen").isNull() | F.coalesce(F.get("best", F.lit(COMPARABLES - 1))["rank"] <= F.col("seen"), F.lit(False))).alias("settled"))
+
+
+def _nearest_by_period(subjects: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per subject with comparables among ``sales``, their sorted ``ratios``, however rare they are.
+
+    Sales are numbered by assessed value within periods of 1, 2, 4, ... days, and each subject asks the
+    few periods that make up its year for its neighbours above and below. No two sales are compared that
+    aren't neighbours, so a city with a large share of all sales costs no more per sale than others."""
     cell = ["Property_City", "LandUse", "level", "period", "side"]
     sides = F.explode(F.array(F.lit(1), F.lit(-1))).alias("side")
 
-    known = subjects.where(_has_market_price()).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))).withColumn(
-        "period", F.floor(F.col("day") / F.pow(F.lit(2), F.col("level"))))
+    asking = subjects.withColumn("at", F.explode(_periods())).select("*", "at.*").drop("at")
+    known = sales.where(_has_market_price()).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))).withColumn(
+        "period", F.floor(F.col("day") / F.pow(F.lit(2), F.col("level")))).join(
+        asking.select(cell[:4]).distinct(), cell[:4], "left_semi")
     # Of sales of one parcel at one value, no subject can need more than the first few.
     best = Window.partitionBy("Property_City", "LandUse", "level", "period", "ParcelID", "assessed").orderBy(F.desc("day"), "UniqueID")
     known = known.withColumn("n", F.row_number().over(best)).where(F.col("n") <= COMPARABLES).drop("n")
     own = known.groupBy(*cell[:4], "ParcelID").agg(F.count("*").alias("own"))
-    asking = subjects.withColumn("at", F.explode(_periods())).select("*", "at.*").drop("at")
     asking = asking.join(own, [*cell[:4], "ParcelID"], "left").fillna(0, ["own"])
 
     # Doubled values leave room for a subject just before the sales of its own value on the
@@ -98,11 +157,8 @@ def comparable_sales(sales: DataFrame) -> DataFrame:
     found = asked.join(placed.where("known = 1").withColumn("cell", F.struct(*cell)), "position").where(
         "cell = subject_cell AND ParcelID != subject_parcel")
     nearest = Window.partitionBy("subject").orderBy(F.abs(F.col("assessed") - F.col("value")), F.desc("day"), "UniqueID")
-    ratios = found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= COMPARABLES).groupBy(
-        F.col("subject").alias("UniqueID")).agg(F.count("*").alias("comparables"), F.median(F.col("SalePrice") / F.col("assessed")).alias("ratio"))
-    return subjects.join(ratios, "UniqueID", "left").select(
-        "UniqueID", "SalePrice", F.coalesce("comparables", F.lit(0)).alias("comparables"),
-        (F.col("assessed") * F.col("ratio")).alias("estimated_price"))
+    return found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= COMPARABLES).groupBy(
+        F.col("subject").alias("UniqueID")).agg(F.array_sort(F.collect_list(F.col("SalePrice") / F.col("assessed"))).alias("ratios"))
 
 
 def run_assessment_ratio_study(spark: SparkSession, source_dir: str) -> DataFrame:

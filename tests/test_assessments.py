@@ -11,6 +11,7 @@ import pytest
 from panelwash.plans import assessments as A
 from panelwash.plans.panel_trends import epidemic_waves
 from panelwash.sources.schemas import CASE_REPORT_SCHEMA
+from panelwash.sources.tables import own_locations
 from test_known_answers import table
 
 SALES = ("UniqueID string, ParcelID string, Property_City string, LandUse string, SaleDate date, SalePrice bigint, "
@@ -56,6 +57,25 @@ def test_comparables_where_one_parcel_has_most_sales(spark):
         assert got[name] == (len(near), pytest.approx(median(ratios) * value) if ratios else None)
 
 
+def test_comparables_in_a_large_market_take_few_rows_per_sale(spark):
+    """Sales of six years; those of the first months have few recent ones before them."""
+    rng = random.Random(5)
+    rows = [sale(f"{i:04}", f"p{rng.randint(0, 1500)}", date(2013, 1, 1) + timedelta(rng.randint(0, 2190)),
+                 rng.randint(50, 400), rng.randint(100, 300)) for i in range(3000)]
+    earlier = own_locations()
+    got = {r["UniqueID"]: tuple(r)[2:] for r in A.comparable_sales(spark.createDataFrame(rows, SALES)).collect()}
+    written = sum(spark.read.parquet(path).count() for path in own_locations() - earlier)
+    assert written < 10 * len(rows)
+    for name, parcel, _, _, sold, _, value, _ in rows:
+        near = sorted((abs(r[6] - value), -r[4].toordinal(), r[0], r[5] / r[6]) for r in rows
+                      if r[1] != parcel and 1 <= (sold - r[4]).days <= 365)[:5]
+        ratios = [r[3] for r in near]
+        assert got[name] == (len(near), pytest.approx(median(ratios) * value) if ratios else None)
+    subjects = A._assessed(spark.createDataFrame(rows, SALES)).selectExpr("*", "datediff(SaleDate, DATE'1970-01-01') AS day")
+    settled = A._nearest_by_value(subjects).where("settled").count()
+    assert 0.9 * len(rows) < settled < len(rows)
+
+
 def test_waves_part_at_the_lowest_day(spark):
     """Weekly reports, so that each day's average is its own count. The equal value 63 days on is a peak of its own."""
     start = datetime(2021, 1, 1)
