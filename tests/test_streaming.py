@@ -176,7 +176,7 @@ def test_case_file_stream_with_lines_arriving_backwards(spark, tmp_path):
         sorted(tuple(r) for r in want.good.select(*names).collect())
 
 
-@pytest.mark.parametrize("sink_type", ["CaseFileStream"])
+@pytest.mark.parametrize("sink_type", ["CaseFileStream", "SalesUpsertStream"])
 def test_commit_reads_the_records_in_several_tasks(spark, tmp_path, sink_type):
     """One task for all records would need memory for each of their partitions at once."""
     from panelwash.streaming import ingest_stream as IS
